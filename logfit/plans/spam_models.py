@@ -24,23 +24,23 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logfit.functions.hashing import fold_of
 from logfit.operators import models, prep
 from logfit.operators.vectors import assemble
 from logfit.plans import spam_prep
+from logfit.session import cut_lineage
 
 PENALTIES = {"l1": 1.0, "l2": 0.0, "elastic_net": 0.5}
 STRENGTH = 0.01
-FOLD_SEED = 7
 GRID_ALPHAS = (0.0, 0.2, 0.5, 0.7, 1.0)
 GRID_STRENGTHS = (0.001, 0.01, 0.1)
 GRID_CAPS = (25, 50, 100)
 
 
 def vectors_and_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+    """Assembled feature vectors, label, split and fold, saved once to the checkpoint folder."""
     df, feats = spam_prep.prepared(spark, data_dir)
-    out = assemble(df, feats).select("features", F.col(spam_prep.LABEL).alias("label"), "split", "key")
-    return out, feats
+    out = assemble(df, feats).select("features", F.col(spam_prep.LABEL).alias("label"), "split", "fold")
+    return cut_lineage(out), feats
 
 
 def _fits(spark: SparkSession, data_dir: str, settings: dict[str, tuple[float, float, int]]):
@@ -134,7 +134,7 @@ def cross_validation(spark: SparkSession, data_dir: str, parallelism: int = 4):
     data, feats = vectors_and_split(spark, data_dir)
     train = (
         data.where("split = 'train'")
-        .select("features", "label", fold_of(FOLD_SEED, F.col("key"), 3).alias("fold"))
+        .select("features", "label", "fold")
         .cache()
     )
     test = data.where("split = 'test'").select("features", "label")
@@ -182,18 +182,18 @@ def spam_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _numbered(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
-    df, feats = spam_prep.prepared(spark, data_dir)
-    numbered = prep.dense_ids(df, "row")
-    out = assemble(numbered, feats).select("row", "features", F.col(spam_prep.LABEL).alias("label"), "split")
-    return out, feats
+    """Assembled rows numbered 0..n-1 (numbering applied to the narrow vector table)."""
+    data, feats = vectors_and_split(spark, data_dir)
+    return prep.dense_ids(data.select("features", "label", "split"), "row"), feats
 
 
 def spam_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """A depth-5 decision tree; predictions for every test row number."""
     data, _ = _numbered(spark, data_dir)
-    train = data.where("split = 'train'")
-    tree = DecisionTreeClassifier(featuresCol="features", labelCol="label", maxDepth=5, seed=42).fit(train)
-    return tree.transform(data.where("split = 'test'")).select("row", F.col("prediction").cast("double"))
+    data = data.cache()
+    tree = DecisionTreeClassifier(featuresCol="features", labelCol="label", maxDepth=5, seed=42)
+    model = tree.fit(data.where("split = 'train'"))
+    return model.transform(data.where("split = 'test'")).select("row", F.col("prediction").cast("double"))
 
 
 def spam_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logfit.functions.hashing import split_label
+from logfit.functions.hashing import fold_of, split_label
 from logfit.functions.names import check_distinct, clean_name_expr
 from logfit.functions.numbers import strict_double
 from logfit.operators import prep, vectors
@@ -21,6 +21,8 @@ from logfit.sources.files import table_schema
 LABEL = "labels"
 SPLIT_SEED = 42
 TRAIN_SHARE = 0.7
+FOLD_SEED = 7
+FOLDS = 3
 
 
 def spam_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,10 +77,16 @@ def complete(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def prepared(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
-    """Complete typed rows with the split key and split; returns (table, feature names)."""
+    """Complete typed rows with their split and cross-validation fold.
+
+    Both come from a hash of the row's raw cells joined by ','; the key itself is dropped
+    straight away, which also keeps later plans small.  Returns (table, feature names).
+    """
     names = clean_names(spark, data_dir)
     df = complete(typed(raw_rows(spark, data_dir), names, keep_key=True), names)
-    df = df.withColumn("split", split_label(SPLIT_SEED, F.col("key"), TRAIN_SHARE))
+    key = F.col("key")
+    df = df.select(*names, split_label(SPLIT_SEED, key, TRAIN_SHARE).alias("split"),
+                   fold_of(FOLD_SEED, key, FOLDS).alias("fold"))
     return df, names[:-1]
 
 

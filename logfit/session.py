@@ -35,3 +35,15 @@ def scratch_root(spark: SparkSession) -> str:
         spark.sparkContext.setCheckpointDir(base)
         return spark.sparkContext.getCheckpointDir() or base
     raise RuntimeError("spark.checkpoint.dir is not set; a shared folder is required")
+
+
+def cut_lineage(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared scratch folder and read it back.
+
+    Later plans start from the saved rows: a lost executor re-reads them instead of
+    recomputing the whole chain, and the optimizer no longer re-plans wide upstream
+    projections for every model fit.
+    """
+    path = shared_scratch(df.sparkSession, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
