@@ -10,7 +10,7 @@ The first two are exactly MLlib's ``LinearRegression`` / ``LogisticRegression``
 ``standardization=True``.  MLlib's ``GeneralizedLinearRegression`` applies its L2 term to
 each IRLS step's weighted least squares, whose weights are normalised to sum to one; at
 the fixed point that equals the raw-coefficient objective above with strength
-``lam * n / sum(IRLS weights)``.  ``glm_reg_param`` makes that conversion.
+``lam * n / sum(IRLS weights)``; ``fit_glm`` makes that conversion.
 
 Only model-sized data (coefficients, a handful of statistics) reaches the driver.
 """
@@ -169,3 +169,40 @@ def label_metrics(scored: DataFrame, label: str = "label", prediction: str = "pr
                     fp / other if other else 0.0, correct / total if total else 0.0))
     spark = scored.sparkSession
     return spark.createDataFrame(out, "label double, precision double, recall double, fpr double, accuracy double")
+
+
+def r2(predictions: DataFrame, label: str = "label", prediction: str = "prediction") -> float:
+    """1 - residual / total sum of squares, in one aggregation."""
+    y, p = F.col(label), F.col(prediction)
+    row = predictions.agg(
+        F.sum(F.pow(y - p, 2)).alias("res"), F.count("*").alias("n"), F.var_pop(y).alias("var")
+    ).first()
+    return 1.0 - row["res"] / (row["var"] * row["n"])
+
+
+def deviance(predictions: DataFrame, family: str, variance_power: float = 0.0,
+             label: str = "label", prediction: str = "prediction") -> float:
+    """Sum of unit deviances of a family at the fitted means."""
+    y, mu = F.col(label), F.col(prediction)
+    if family == "gaussian":
+        unit = F.pow(y - mu, 2)
+    elif family == "poisson":
+        unit = 2 * (F.when(y > 0, y * F.log(y / mu)).otherwise(F.lit(0.0)) - (y - mu))
+    elif family == "gamma":
+        unit = 2 * (-F.log(y / mu) + (y - mu) / mu)
+    else:
+        p = variance_power
+        unit = 2 * (F.pow(F.greatest(y, F.lit(0.0)), 2 - p) / ((1 - p) * (2 - p))
+                    - y * F.pow(mu, 1 - p) / (1 - p) + F.pow(mu, 2 - p) / (2 - p))
+    return float(predictions.agg(F.sum(unit)).first()[0])
+
+
+def training_cache(df: DataFrame) -> DataFrame:
+    """Cache a training set for an iterative solver, keeping its partitioning.
+
+    Solvers scan the training rows once per iteration.  Large inputs arrive in many
+    partitions from their scan; small ones are cheapest in few partitions, since each
+    iteration pays a fixed cost per task (measured: spreading a 1,400-row set over eight
+    partitions made cross-validation 2.5 times slower).
+    """
+    return df.cache()

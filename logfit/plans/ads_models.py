@@ -23,7 +23,7 @@ def _fit_report(spark: SparkSession, data_dir: str, reg: float, alpha: float, r2
     model = models.fit_linear(train, reg=reg, alpha=alpha, solver="normal" if alpha == 0 else "l-bfgs")
     extra = {"test_rmse": models.rmse(model.transform(test))}
     if r2:
-        extra["r2_train"] = float(model.summary.r2)
+        extra["r2_train"] = models.r2(model.transform(train))
     return models.coefficient_rows(spark, model, FEATURES, extra)
 
 
@@ -48,7 +48,7 @@ def ad_sales_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     The training rows are cached once and released after the four fits.
     """
     train, test = _prepared(spark, data_dir)
-    train = train.cache()
+    train = models.training_cache(train)
     try:
         rows = []
         for reg in RIDGE_STRENGTHS:

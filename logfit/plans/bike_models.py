@@ -58,7 +58,7 @@ def one_hot_design(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[
 
 def _poisson_report(spark: SparkSession, df: DataFrame, names: list[str], max_iter: int) -> DataFrame:
     train, test = _split(df)
-    train = train.cache()
+    train = models.training_cache(train)
     try:
         m = models.fit_glm(train, "poisson", "log", lam=GLM_STRENGTH, max_iter=max_iter)
     finally:
@@ -81,7 +81,7 @@ def bike_glm_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test RMSE and training deviance for six family/link pairs (L2 0.01, intercept)."""
     df = raw_design(spark, data_dir)
     train, test = _split(df)
-    train = train.cache()
+    train = models.training_cache(train)
     rows = []
     try:
         for family, link, vp, lp in GLM_PAIRS:
@@ -89,11 +89,7 @@ def bike_glm_families(spark: SparkSession, data_dir: str) -> DataFrame:
             try:
                 m = models.fit_glm(tr, family, link, lam=GLM_STRENGTH, max_iter=100, variance_power=vp, link_power=lp)
                 pred = m.transform(te)
-                if hasattr(m, "summary") and hasattr(m.summary, "deviance"):
-                    dev = float(m.summary.deviance)
-                else:
-                    squares = F.sum(F.pow(F.col("label") - F.col("prediction"), 2))
-                    dev = m.transform(tr).agg(squares).first()[0]
+                dev = models.deviance(m.transform(tr), family, vp)
                 rows.append((family, link or f"power{lp:g}", models.rmse(pred), float(dev)))
             except Exception:
                 rows.append((family, link or f"power{lp:g}", None, None))
@@ -108,8 +104,9 @@ def _solver_fits(train: DataFrame, test: DataFrame) -> list[tuple[str, float, in
         m = models.fit_linear(train, reg=LINEAR_STRENGTH, alpha=alpha, solver="l-bfgs" if alpha > 0 else "normal")
         w = m.coefficients.toArray()
         out.append((name, models.rmse(m.transform(test)), int(sum(1 for x in w if abs(x) > 1e-6))))
-    irls = GeneralizedLinearRegression(family="gaussian", link="identity", regParam=LINEAR_STRENGTH,
-                                       maxIter=100, tol=1e-10).fit(train)
+    irls = GeneralizedLinearRegression(family="gaussian", link="identity",
+                                                           regParam=LINEAR_STRENGTH, maxIter=100,
+                                                           tol=1e-10).fit(train)
     w = irls.coefficients.toArray()
     out.append(("ridge_irls", models.rmse(irls.transform(test)), int(sum(1 for x in w if abs(x) > 1e-6))))
     return out
@@ -118,7 +115,7 @@ def _solver_fits(train: DataFrame, test: DataFrame) -> list[tuple[str, float, in
 def bike_solver_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lasso, elastic net, ridge and IRLS ridge (strength 0.01) by test RMSE and non-zeros."""
     train, test = _split(raw_design(spark, data_dir))
-    train = train.cache()
+    train = models.training_cache(train)
     try:
         rows = _solver_fits(train, test)
     finally:
@@ -131,7 +128,7 @@ def bike_standardized_models(spark: SparkSession, data_dir: str) -> DataFrame:
     results = {}
     for kind, design in (("raw", raw_design), ("std", standardized_design)):
         train, test = _split(design(spark, data_dir))
-        train = train.cache()
+        train = models.training_cache(train)
         try:
             for name, r, _ in _solver_fits(train, test):
                 results.setdefault(name, {})[kind] = r
@@ -152,7 +149,7 @@ def bike_peak_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     df, _ = one_hot_design(spark, data_dir)
     train, test = _split(df)
     median = train.agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY label)")).first()[0]
-    train, test = _peak(train, median).cache(), _peak(test, median)
+    train, test = models.training_cache(_peak(train, median)), _peak(test, median)
     try:
         m = models.fit_logistic(train, reg=0.01, alpha=0.0, max_iter=200)
         scored = models.binary_predictions(m, test)
@@ -179,7 +176,7 @@ def bike_weather_multinomial(spark: SparkSession, data_dir: str) -> DataFrame:
 def bike_forest_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random-forest regression of counts against the Poisson model's test RMSE."""
     train, test = _split(raw_design(spark, data_dir))
-    train = train.cache()
+    train = models.training_cache(train)
     try:
         rf = RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=50, maxDepth=10, seed=42)
         forest = rf.fit(train)

@@ -46,7 +46,7 @@ def vectors_and_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, li
 def _fits(spark: SparkSession, data_dir: str, settings: dict[str, tuple[float, float, int]]):
     """Fit one logistic model per named (strength, alpha, cap); returns models, test, names."""
     data, feats = vectors_and_split(spark, data_dir)
-    train = data.where("split = 'train'").select("features", "label").cache()
+    train = models.training_cache(data.where("split = 'train'").select("features", "label"))
     test = data.where("split = 'test'").select("features", "label")
     try:
         fitted = {
@@ -132,11 +132,7 @@ def cross_validation(spark: SparkSession, data_dir: str, parallelism: int = 4):
     assembled training vectors are cached once for all fits and released afterwards.
     """
     data, feats = vectors_and_split(spark, data_dir)
-    train = (
-        data.where("split = 'train'")
-        .select("features", "label", "fold")
-        .cache()
-    )
+    train = models.training_cache(data.where("split = 'train'").select("features", "label", "fold"))
     test = data.where("split = 'test'").select("features", "label")
     lr = LogisticRegression(featuresCol="features", labelCol="label", standardization=True, fitIntercept=True)
     grid = _grid(lr)
@@ -190,7 +186,7 @@ def _numbered(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]
 def spam_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """A depth-5 decision tree; predictions for every test row number."""
     data, _ = _numbered(spark, data_dir)
-    data = data.cache()
+    data = models.training_cache(data)
     tree = DecisionTreeClassifier(featuresCol="features", labelCol="label", maxDepth=5, seed=42)
     model = tree.fit(data.where("split = 'train'"))
     return model.transform(data.where("split = 'test'")).select("row", F.col("prediction").cast("double"))
@@ -199,7 +195,7 @@ def spam_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 def spam_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gradient-boosted trees and a random forest against logistic regression, same split."""
     data, _ = vectors_and_split(spark, data_dir)
-    train = data.where("split = 'train'").select("features", "label").cache()
+    train = models.training_cache(data.where("split = 'train'").select("features", "label"))
     test = data.where("split = 'test'").select("features", "label")
     try:
         candidates = {
@@ -209,7 +205,8 @@ def spam_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
             "logistic_l2": LogisticRegression(featuresCol="features", labelCol="label", regParam=STRENGTH,
                                               elasticNetParam=0.0, maxIter=100),
         }
-        rows = [(name, float(models.accuracy(est.fit(train).transform(test)))) for name, est in candidates.items()]
+        rows = [(name, float(models.accuracy(est.fit(train).transform(test))))
+                for name, est in candidates.items()]
     finally:
         train.unpersist()
     return spark.createDataFrame(rows, "model string, test_accuracy double")
@@ -222,7 +219,7 @@ def spam_neural_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     mlp = MultilayerPerceptronClassifier(featuresCol="scaled", labelCol="label", layers=[len(feats), 16, 2],
                                          maxIter=200, seed=42)
     lr = LogisticRegression(featuresCol="scaled", labelCol="label", regParam=STRENGTH, maxIter=100)
-    train = data.where("split = 'train'").select("features", "label").cache()
+    train = models.training_cache(data.where("split = 'train'").select("features", "label"))
     test = data.where("split = 'test'").select("features", "label")
     try:
         rows = []

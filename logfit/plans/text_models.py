@@ -12,6 +12,7 @@ from pyspark.ml.feature import HashingTF, Tokenizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logfit.operators import models
 from logfit.operators.vectors import to_array
 from logfit.plans.text_prep import NUM_FEATURES, distinct_samples
 from logfit.session import shared_scratch
@@ -40,7 +41,7 @@ def score(model: PipelineModel, new: DataFrame, out: str = "probability") -> Dat
 
 def fit_text_classifier(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, DataFrame]:
     train, new = labelled_and_new(spark, data_dir)
-    train = train.cache()
+    train = models.training_cache(train)
     try:
         model = text_pipeline().fit(train)
     finally:

@@ -24,7 +24,10 @@ from logfit.functions.logparse import with_parsed_fields
 from logfit.streaming.ingest import log_file_stream
 
 CHANGELOG = "hour_host_changes"
-EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _epoch() -> F.Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def hourly_host_counts(stream: DataFrame, late_hours: int = 3) -> DataFrame:
@@ -33,7 +36,7 @@ def hourly_host_counts(stream: DataFrame, late_hours: int = 3) -> DataFrame:
     # Watermarks need a TIMESTAMP column: the wall-clock value becomes the instant with
     # the same reading in UTC (microseconds since the epoch), independent of session zone.
     events = parsed.select(
-        F.timestamp_micros(F.timestamp_diff("MICROSECOND", EPOCH, "ts")).alias("event_time"),
+        F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), "ts")).alias("event_time"),
         "host",
         F.col("status").between(400, 599).alias("is_error"),
     ).withWatermark("event_time", f"{late_hours} hours")
@@ -74,5 +77,5 @@ def read_hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
         F.sum("errors").cast("bigint").alias("errors"),
         F.count("*").alias("hosts"),
     )
-    wall_clock = F.timestamp_add("MICROSECOND", F.unix_micros("hour_utc"), EPOCH)
+    wall_clock = F.timestamp_add("MICROSECOND", F.unix_micros("hour_utc"), _epoch())
     return per_hour.select(wall_clock.alias("hour_start"), "requests", "errors", "hosts")
