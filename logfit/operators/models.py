@@ -29,13 +29,35 @@ from pyspark.sql import functions as F
 from logfit.operators.vectors import to_array
 
 
+def _label_scale(train: DataFrame, label: str, least_squares: bool) -> float:
+    """Factor turning the standardized-objective strength into MLlib's ``regParam``.
+
+    MLlib divides its strength by the label's deviation (glmnet's convention), so the
+    factor starts at sd(y).  The direct least-squares solver standardizes with population
+    deviations where the objective uses sample ones; sqrt(n / (n - 1)) makes up for it.
+    """
+    row = train.agg(F.stddev_samp(label).alias("sd"), F.count("*").alias("n")).first()
+    sd, n = row["sd"] or 1.0, row["n"]
+    return float(sd) * (math.sqrt(n / (n - 1)) if least_squares and n > 1 else 1.0)
+
+
 def fit_linear(train: DataFrame, reg: float = 0.0, alpha: float = 0.0, features: str = "features",
                label: str = "label", max_iter: int = 1000, tol: float = 1e-10, solver: str = "auto"):
-    est = LinearRegression(featuresCol=features, labelCol=label, regParam=reg, elasticNetParam=alpha,
+    """Linear fit minimizing the fully standardized objective of the module docstring."""
+    direct = alpha == 0.0 and solver in ("auto", "normal")
+    strength = reg * _label_scale(train, label, direct) if reg else 0.0
+    est = LinearRegression(featuresCol=features, labelCol=label, regParam=strength, elasticNetParam=alpha,
                            standardization=True, fitIntercept=True, maxIter=max_iter, tol=tol, solver=solver)
     return est.fit(train)
 
 
+def fit_ridge_irls(train: DataFrame, reg: float, features: str = "features", label: str = "label"):
+    """The same ridge optimum as ``fit_linear(alpha=0)``, reached as a gaussian/identity GLM."""
+    est = GeneralizedLinearRegression(featuresCol=features, labelCol=label, family="gaussian", link="identity",
+                                      regParam=reg * _label_scale(train, label, True), maxIter=100, tol=1e-10)
+    return est.fit(train)
+
+
 def fit_logistic(train: DataFrame, reg: float = 0.0, alpha: float = 0.0, max_iter: int = 100,
                  features: str = "features", label: str = "label", family: str = "binomial",
                  tol: float = 1e-6) -> LogisticRegressionModel:

@@ -6,7 +6,7 @@ All jobs use complete records split 70/30 by a hash of ``instant`` (``bike_prep`
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.regression import GeneralizedLinearRegression, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,9 +104,7 @@ def _solver_fits(train: DataFrame, test: DataFrame) -> list[tuple[str, float, in
         m = models.fit_linear(train, reg=LINEAR_STRENGTH, alpha=alpha, solver="l-bfgs" if alpha > 0 else "normal")
         w = m.coefficients.toArray()
         out.append((name, models.rmse(m.transform(test)), int(sum(1 for x in w if abs(x) > 1e-6))))
-    irls = GeneralizedLinearRegression(family="gaussian", link="identity",
-                                                           regParam=LINEAR_STRENGTH, maxIter=100,
-                                                           tol=1e-10).fit(train)
+    irls = models.fit_ridge_irls(train, LINEAR_STRENGTH)
     w = irls.coefficients.toArray()
     out.append(("ridge_irls", models.rmse(irls.transform(test)), int(sum(1 for x in w if abs(x) > 1e-6))))
     return out
