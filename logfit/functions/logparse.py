@@ -38,8 +38,12 @@ def strip_line_end(line: Column) -> Column:
     return F.regexp_replace(line, r"[ \r]+\z", "")
 
 
-def parse_fields(line: Column) -> dict[str, Column]:
-    """Expressions for every parsed field of a raw log line, keyed by output name."""
+def parse_fields(line: Column, guarded: bool = True) -> dict[str, Column]:
+    """Expressions for every parsed field of a raw log line, keyed by output name.
+
+    ``guarded=False`` drops the per-field validity guard, for rows already filtered on
+    ``valid``: the line's regex then runs once (in the filter) instead of once per field.
+    """
     clean = strip_line_end(line)
     shaped = clean.rlike(LINE_PATTERN)
 
@@ -66,7 +70,7 @@ def parse_fields(line: Column) -> dict[str, Column]:
     valid = shaped & ts.isNotNull()
 
     def keep(expr: Column) -> Column:
-        return F.when(valid, expr)
+        return F.when(valid, expr) if guarded else expr
 
     bytes_text = F.substring(tail, 6, 1 << 30)
     return {
@@ -91,3 +95,13 @@ def with_parsed_fields(df, line_col: str = "line"):
     staged = df.withColumns({"rest_": fields["_rest"], "tail_": fields["_tail"]})
     out = staged.withColumns({name: fields[name] for name in PARSED_FIELDS})
     return out.drop("rest_", "tail_")
+
+
+def valid_parsed_fields(df, line_col: str = "line"):
+    """Only the valid lines of ``df``, with their parsed fields (``valid`` is true)."""
+    checked = parse_fields(F.col(line_col))
+    fields = parse_fields(F.col(line_col), guarded=False)
+    kept = df.where(checked["valid"])
+    staged = kept.withColumns({"rest_": fields["_rest"], "tail_": fields["_tail"]})
+    out = staged.withColumns({name: fields[name] for name in PARSED_FIELDS if name != "valid"})
+    return out.drop("rest_", "tail_").withColumn("valid", F.lit(True))

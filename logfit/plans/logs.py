@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logfit.functions.logparse import valid_parsed_fields
 from logfit.operators import sessions, sketches, weblog
 from logfit.plans import ingest
 from logfit.session import read_table, shared_scratch
@@ -32,7 +33,8 @@ def parsed_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def valid_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weblog.valid_requests(parsed_log(spark, data_dir))
+    """Valid lines only, parsed (the validity regex runs once per line)."""
+    return valid_parsed_fields(access_lines(spark, data_dir), "line")
 
 
 def log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
