@@ -55,18 +55,13 @@ def parse_fields(line: Column, guarded: bool = True) -> dict[str, Column]:
     request = F.expr("substring(rest_, 31, length(rest_) - length(tail_) - 31)")
 
     month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.substring(stamp, 4, 3))
-    second = F.substring(stamp, 19, 2).try_cast("int")
-    ts = F.try_make_timestamp_ntz(
-        F.substring(stamp, 8, 4).try_cast("int"),
-        month.try_cast("int"),
-        F.substring(stamp, 1, 2).try_cast("int"),
-        F.substring(stamp, 13, 2).try_cast("int"),
-        F.substring(stamp, 16, 2).try_cast("int"),
-        second,
+    # An ISO text cast: Spark's own parser rejects impossible dates and times (31 June,
+    # day 00, hour 24, second 60) and is several times cheaper than make_timestamp.
+    iso = F.concat(
+        F.substring(stamp, 8, 4), F.lit("-"), F.lpad(month.cast("string"), 2, "0"), F.lit("-"),
+        F.substring(stamp, 1, 2), F.lit(" "), F.substring(stamp, 13, 8),
     )
-    # Casts are try_casts so that no malformed line can raise under ANSI mode.
-    # make_timestamp folds second 60 into the next minute; a written :60 is not a real time.
-    ts = F.when(second < 60, ts)
+    ts = iso.try_cast("timestamp_ntz")
     valid = shaped & ts.isNotNull()
 
     def keep(expr: Column) -> Column:
@@ -74,7 +69,7 @@ def parse_fields(line: Column, guarded: bool = True) -> dict[str, Column]:
 
     bytes_text = F.substring(tail, 6, 1 << 30)
     return {
-        "host": keep(F.lower(F.try_element_at(head, F.lit(1)))),
+        "host": keep(_lower_host(F.try_element_at(head, F.lit(1)))),
         "ts": keep(ts),
         "utc_offset": keep(offset),
         "day": keep(F.to_date(ts)),
@@ -89,6 +84,16 @@ def parse_fields(line: Column, guarded: bool = True) -> dict[str, Column]:
     }
 
 
+def _lower_host(host: Column) -> Column:
+    """Lower-case a host name; ASCII names (nearly all) skip the costly Unicode case mapping."""
+    ascii_only = F.length(host) == F.octet_length(host)
+    return F.when(ascii_only, F.translate(host, _UPPER, _LOWER)).otherwise(F.lower(host))
+
+
+_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_LOWER = "abcdefghijklmnopqrstuvwxyz"
+
+
 def with_parsed_fields(df, line_col: str = "line"):
     """Append the parsed fields of ``line_col`` to ``df`` (one projection, no shuffle)."""
     fields = parse_fields(F.col(line_col))

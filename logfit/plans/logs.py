@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from logfit.functions.logparse import valid_parsed_fields
 from logfit.operators import sessions, sketches, weblog
 from logfit.plans import ingest
-from logfit.session import read_table, shared_scratch
+from logfit.session import read_table, shared_scratch, spread
 
 # The host and day of the six-question report, and the country markers of the line counts.
 QUESTION_HOST = "cache01.proxy.example.net"
@@ -25,7 +25,8 @@ MARKERS = (".jp", ".uk")
 
 
 def access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "access_lines").select("file", "line_no", "line")
+    """The raw line table, spread over the cluster when it arrives in few partitions."""
+    return spread(read_table(spark, data_dir, "access_lines").select("file", "line_no", "line"))
 
 
 def parsed_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,3 +47,14 @@ def cut_lineage(df: DataFrame, purpose: str = "stage") -> DataFrame:
     path = shared_scratch(df.sparkSession, purpose)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over at least the cluster's default parallelism before heavy per-row work.
+
+    A scan of a few large row groups yields a few partitions, so a regex parse would run on
+    a few cores; such input is redistributed round-robin.  Input that already has enough
+    partitions (any large table) is returned unchanged - no shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
