@@ -125,7 +125,7 @@ def _grid(lr: LogisticRegression) -> list:
     return sorted(grid, key=lambda m: (m[lr.regParam], m[lr.elasticNetParam], m[lr.maxIter]))
 
 
-def cross_validation(spark: SparkSession, data_dir: str, parallelism: int = 4):
+def cross_validation(spark: SparkSession, data_dir: str, parallelism: int = 8):
     """3-fold cross-validation of the 45-setting grid on the training rows (135 fits + refit).
 
     Folds come from a hash of the row key, so they do not depend on partitioning.  The
