@@ -219,12 +219,21 @@ def deviance(predictions: DataFrame, family: str, variance_power: float = 0.0,
     return float(predictions.agg(F.sum(unit)).first()[0])
 
 
-def training_cache(df: DataFrame) -> DataFrame:
-    """Cache a training set for an iterative solver, keeping its partitioning.
+def training_cache(df: DataFrame, rows_per_partition: int = 1_000_000) -> DataFrame:
+    """Cache a training set for an iterative solver, with partitions sized to the data.
 
-    Solvers scan the training rows once per iteration.  Large inputs arrive in many
-    partitions from their scan; small ones are cheapest in few partitions, since each
-    iteration pays a fixed cost per task (measured: spreading a 1,400-row set over eight
-    partitions made cross-validation 2.5 times slower).
+    Solvers scan the training rows once per iteration and pay a fixed cost per task, so a
+    small set is fastest in one partition (measured: 0.3 s per iteration on eight tiny
+    partitions).  The set is cached, counted, and narrowed (without a shuffle) to about
+    one partition per ``rows_per_partition`` rows; large sets keep their partitioning.
     """
-    return df.cache()
+    cached = df.cache()
+    rows = cached.count()
+    current = cached.rdd.getNumPartitions()
+    wanted = max(1, -(-rows // rows_per_partition))
+    if wanted >= current:
+        return cached
+    narrow = cached.coalesce(wanted).cache()
+    narrow.count()
+    cached.unpersist()
+    return narrow
