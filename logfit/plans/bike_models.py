@@ -77,6 +77,13 @@ def bike_poisson_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     return _poisson_report(spark, df, names, 100)
 
 
+def _link_name(link: str | None, link_power: float) -> str:
+    """Name of a link; a Tweedie power link of 0 is the log link."""
+    if link:
+        return link
+    return "log" if link_power == 0 else f"power{link_power:g}"
+
+
 def bike_glm_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test RMSE and training deviance for six family/link pairs (L2 0.01, intercept)."""
     df = raw_design(spark, data_dir)
@@ -90,9 +97,9 @@ def bike_glm_families(spark: SparkSession, data_dir: str) -> DataFrame:
                 m = models.fit_glm(tr, family, link, lam=GLM_STRENGTH, max_iter=100, variance_power=vp, link_power=lp)
                 pred = m.transform(te)
                 dev = models.deviance(m.transform(tr), family, vp)
-                rows.append((family, link or f"power{lp:g}", models.rmse(pred), float(dev)))
+                rows.append((family, _link_name(link, lp), models.rmse(pred), float(dev)))
             except Exception:
-                rows.append((family, link or f"power{lp:g}", None, None))
+                rows.append((family, _link_name(link, lp), None, None))
     finally:
         train.unpersist()
     return spark.createDataFrame(rows, "family string, link string, test_rmse double, train_deviance double")

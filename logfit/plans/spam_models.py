@@ -187,7 +187,9 @@ def spam_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """A depth-5 decision tree; predictions for every test row number."""
     data, _ = _numbered(spark, data_dir)
     data = models.training_cache(data)
-    tree = DecisionTreeClassifier(featuresCol="features", labelCol="label", maxDepth=5, seed=42)
+    # Many features are mostly zero with long tails; 512 candidate thresholds per feature
+    # (instead of 32) let the five levels split where the classes actually separate.
+    tree = DecisionTreeClassifier(featuresCol="features", labelCol="label", maxDepth=5, maxBins=512, seed=42)
     model = tree.fit(data.where("split = 'train'"))
     return model.transform(data.where("split = 'test'")).select("row", F.col("prediction").cast("double"))
 
