@@ -4,7 +4,7 @@ A plain ``Window.partitionBy(host).orderBy(ts)`` puts all of one host's lines in
 a proxy that writes a third of the log would then be a single straggler.  Here events are
 first cut into (key, time bucket) pieces that sort independently:
 
-1. inside each piece, a new *segment* starts at the first event and after every gap
+1. inside each piece (``bucket_seconds`` of one key, 15 minutes by default), a new *segment* starts at the first event and after every gap
    larger than ``gap_seconds``;
 2. the segment table (one row per segment, far smaller than the events) is ordered per key
    and a segment starts a real visit when it is more than the gap after the previous
@@ -24,7 +24,7 @@ def sessionize(
     key: str = "host",
     ts: str = "ts",
     gap_seconds: int = 1800,
-    bucket_seconds: int = 3600,
+    bucket_seconds: int = 900,
     item: str = "path",
     amount: str = "bytes",
 ) -> DataFrame:
