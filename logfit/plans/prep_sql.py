@@ -134,3 +134,6 @@ STABLE_SPLIT_SQL = f"""SELECT doc_id, {_unit(42, 'doc_id')} AS u,
        CASE WHEN {_unit(42, 'doc_id')} < 0.7 THEN 'train' ELSE 'test' END AS split,
        CAST(floor({_unit(7, 'doc_id')} * 3) AS INTEGER) AS fold
 FROM (SELECT DISTINCT doc_id FROM text_samples)"""
+
+SPAM_SPARSE_ROUNDTRIP_SQL = f"""WITH {_SPAM_COMPLETE}
+SELECT {_FEATURE_LIST} AS dense, true AS same FROM complete"""
