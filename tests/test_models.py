@@ -90,3 +90,27 @@ def test_ridge_by_irls_matches_ridge(spark):
     b = models.fit_ridge_irls(df, 0.2)
     assert np.allclose(a.coefficients.toArray(), b.coefficients.toArray(), atol=1e-7)
     assert abs(a.intercept - b.intercept) < 1e-6
+
+
+def test_bike_poisson_job_is_the_penalized_optimum(spark):
+    import os
+
+    from logfit.operators.vectors import to_array
+    from logfit.plans import bike_models
+    from tests.conftest import data_root
+
+    data_dir = os.path.join(data_root(), "sf0.01")
+    got = {r["term"]: r["value"] for r in bike_models.bike_poisson_job(spark, data_dir).collect()}
+    train = bike_models.raw_design(spark, data_dir).where("split = 'train'")
+    pdf = train.select(to_array("features").alias("f"), "label").toPandas()
+    X, y = np.vstack(pdf.f.values), pdf.label.values
+    Xd = np.hstack([np.ones((len(y), 1)), X])
+    P = np.eye(Xd.shape[1]) * 0.01
+    P[0, 0] = 0
+    beta = np.zeros(Xd.shape[1])
+    beta[0] = np.log(y.mean())
+    for _ in range(100):
+        mu = np.exp(Xd @ beta)
+        beta += np.linalg.solve(Xd.T @ (Xd * mu[:, None]) / len(y) + P, Xd.T @ (y - mu) / len(y) - P @ beta)
+    names = ["intercept"] + bike_models.FEATURES
+    assert np.allclose([got[n] for n in names], beta, atol=1e-7)
