@@ -114,3 +114,14 @@ def test_bike_poisson_job_is_the_penalized_optimum(spark):
         beta += np.linalg.solve(Xd.T @ (Xd * mu[:, None]) / len(y) + P, Xd.T @ (y - mu) / len(y) - P @ beta)
     names = ["intercept"] + bike_models.FEATURES
     assert np.allclose([got[n] for n in names], beta, atol=1e-7)
+
+
+def test_gaussian_identity_glm_penalty_on_raw_coefficients(spark):
+    rng, X = _data(5)
+    y = 1 + X @ [0.7, -0.3, 1.5] + rng.normal(size=len(X))
+    lam = 0.3
+    m = models.fit_glm(_frame(spark, X, y), "gaussian", "identity", lam=lam)
+    n = len(y)
+    Xc, yc = X - X.mean(0), y - y.mean()
+    w = np.linalg.solve(Xc.T @ Xc / n + lam * np.eye(3), Xc.T @ yc / n)
+    assert np.allclose(m.coefficients.toArray(), w, atol=1e-6)
