@@ -137,3 +137,16 @@ FROM (SELECT DISTINCT doc_id FROM text_samples)"""
 
 SPAM_SPARSE_ROUNDTRIP_SQL = f"""WITH {_SPAM_COMPLETE}
 SELECT {_FEATURE_LIST} AS dense, true AS same FROM complete"""
+
+# Lower case, split at each ASCII whitespace character; trailing empty tokens are dropped,
+# and an empty text gives one empty token (the behaviour of a Java regex split).
+TEXT_TOKENS_SQL = r"""WITH s AS (
+    SELECT doc_id, text, regexp_split_to_array(lower(text), '[ \t\n\x0B\f\r]') AS t
+    FROM text_samples WHERE text IS NOT NULL
+),
+k AS (
+    SELECT doc_id, CASE WHEN text = '' THEN [''] ELSE
+        list_slice(t, 1, coalesce(list_max(list_filter(range(1, len(t) + 1), lambda i: t[i] <> '')), 0)) END AS tokens
+    FROM s
+)
+SELECT doc_id, tokens, CAST(len(tokens) AS INTEGER) AS n_tokens FROM k"""
