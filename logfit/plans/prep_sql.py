@@ -150,3 +150,16 @@ k AS (
     FROM s
 )
 SELECT doc_id, tokens, CAST(len(tokens) AS INTEGER) AS n_tokens FROM k"""
+
+# Levels are the sorted distinct values among complete rows; each gets an indicator except
+# the largest.
+_LEVELS = ", ".join(f"list_sort(list(DISTINCT {c})) AS lv_{c}" for c in _BIKE_CATEGORICAL)
+_BLOCKS = ", ".join(
+    f"list_transform(list_slice(lv_{c}, 1, len(lv_{c}) - 1), lambda v: CASE WHEN {c} = v THEN 1.0 ELSE 0.0 END)"
+    for c in _BIKE_CATEGORICAL
+)
+
+BIKE_ONE_HOT_SQL = f"""WITH {_BIKE_TYPED_CTE},
+complete AS (SELECT * FROM typed WHERE {_BIKE_COMPLETE}),
+levels AS (SELECT {_LEVELS} FROM complete)
+SELECT instant, list_concat({_BLOCKS}) AS onehot FROM complete, levels"""
