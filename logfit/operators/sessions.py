@@ -9,8 +9,9 @@ first cut into (key, time bucket) pieces that sort independently:
 2. the segment table (one row per segment, far smaller than the events) is ordered per key
    and a segment starts a real visit when it is more than the gap after the previous
    segment's end - this stitches visits that cross a bucket edge;
-3. segment summaries are rolled up into visits; distinct paths are counted from
-   (visit, path) pairs so no visit's path set is ever collected in one place.
+3. events are reduced once to (piece, segment, path) rows; segment totals, visits and
+   distinct paths per visit are all derived from that table, and distinct paths are
+   counted from (visit, path) pairs so no visit's path set is collected in one place.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logfit.session import cut_lineage
+
 
 def sessionize(
     events: DataFrame,
@@ -47,9 +50,17 @@ def sessionize(
     seg_start = F.max(F.when(F.col("new_seg"), F.col("t"))).over(piece.rowsBetween(Window.unboundedPreceding, 0))
     tagged = marked.withColumn("seg", seg_start)
 
-    segments = tagged.groupBy("k", "bucket", "seg").agg(
-        F.max("t").alias("seg_end"),
-        F.count("*").alias("n"),
+    # One reduction of the events, staged once: every later step reads this (segment, item)
+    # table, so the raw events are scanned, sorted and windowed a single time.
+    per_item = cut_lineage(
+        tagged.groupBy("k", "bucket", "seg", "item").agg(
+            F.max("t").alias("last"), F.count("*").alias("n"), F.sum("amount").alias("amount")
+        ),
+        "visit-pieces",
+    )
+    segments = per_item.groupBy("k", "bucket", "seg").agg(
+        F.max("last").alias("seg_end"),
+        F.sum("n").alias("n"),
         F.sum("amount").alias("amount"),
     )
     by_key = Window.partitionBy("k").orderBy("seg", "bucket")
@@ -65,9 +76,8 @@ def sessionize(
     )
     seg_to_visit = mapped.select("k", "bucket", "seg", "start")
     items = (
-        tagged.where(F.col("item").isNotNull())
+        per_item.where(F.col("item").isNotNull())
         .select("k", "bucket", "seg", "item")
-        .distinct()
         .join(seg_to_visit, ["k", "bucket", "seg"])
         .groupBy("k", "start")
         .agg(F.count_distinct("item").alias("distinct_items"))
