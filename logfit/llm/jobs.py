@@ -6,9 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logfit.llm.byte_pairs import encode_documents
+from logfit.llm.histogram_sort import shard_documents
 from logfit.llm.language_bitmask import identify_languages, learn_languages
+from logfit.llm.near_duplicates import near_duplicate_classes
+from logfit.llm.projection_forest import nearest
+from logfit.llm.secret_forest import find_secrets, labelled_findings, train_forest
+from logfit.llm.string_tiling import benchmark_tiles
+from logfit.llm.suffix_tree import score_texts
 from logfit.llm.token_files import read_token_files, write_token_files
 from logfit.llm.tokenizers import tokenizer_file
+from logfit.llm.toxicity_grammar import learn_toxicity, score_toxicity
 from logfit.session import read_table, shared_scratch
 
 
@@ -42,3 +49,51 @@ def byte_pair_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where secrets stand in the documents; the secrets themselves are given as digests."""
+    found = find_secrets(read_table(spark, data_dir, "documents"), train_forest(labelled_findings(spark)))
+    return found.select("doc_id", "position", F.length("found").alias("n_chars"), "times", F.sha2("found", 256).alias("secret_sha256"), "score")
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of documents and the benchmark items that they give away."""
+    docs = read_table(spark, data_dir, "documents")
+    tiles = benchmark_tiles(read_table(spark, data_dir, "benchmark"), docs["text"])
+    return docs.select("doc_id", F.explode(tiles).alias("tile")).select("doc_id", "tile.*")
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model scores of every document, learned from nine tenths of them by key."""
+    docs = read_table(spark, data_dir, "documents")
+    return score_texts(docs, key_fold(docs["doc_id"], 10) == 0)
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, learned from three quarters of the labels by key."""
+    labels = read_table(spark, data_dir, "labels")
+    docs = read_table(spark, data_dir, "documents")
+    model = learn_toxicity(docs, labels.where(key_fold(labels["doc_id"], 4) != 2))
+    held_out = (key_fold(F.col("doc_id"), 4) == 2).alias("held_out")
+    return score_toxicity(docs, model).select("doc_id", held_out, "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every 20th one."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixteen shards of nearly equal size, with each document's place."""
+    docs = read_table(spark, data_dir, "documents")
+    return shard_documents(docs).select(
+        "doc_id", "size", F.coalesce(F.crc32("text"), F.lit(0).cast("long")).alias("text_crc32"), F.lit("bytes").alias("law"),
+        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+    )
