@@ -117,10 +117,10 @@ def nearest(
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))
     count, longest = held.agg(F.count("*"), F.max(length)).first()
     sample = held.orderBy(F.xxhash64("vector")).limit(SAMPLE).select("vector").toPandas()["vector"]
-    points = _unit(np.array(sample.tolist(), float).reshape(-1, width or 0), longest or 1.0)
+    points = _unit(np.array(sample.tolist(), float).reshape(len(sample), width or 1), longest or 1.0)
     forest = Forest(points, LEAF * len(points) / max(count, 1))
     shared = held.sparkSession.sparkContext.broadcast(forest)
-    bar = held.sparkSession.sparkContext.broadcast(np.array(sample[:BAR_SAMPLE].tolist(), float).reshape(-1, width or 0))
+    bar = held.sparkSession.sparkContext.broadcast(np.array(sample[:BAR_SAMPLE].tolist(), float).reshape(-1, points.shape[1] - 1))
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -14,7 +14,7 @@ from itertools import pairwise
 
 import numpy as np
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _SPACE = np.zeros(256, bool)
@@ -64,7 +64,7 @@ def word_hashes(run: list[bytes], parts: np.ndarray = _SPACE) -> tuple[np.ndarra
     entry more than there are texts, so text i owns ``hashes[at[i]:at[i + 1]]``.
     """
     data = _LOWER[np.frombuffer(b" ".join([*run, b""]), np.uint8)]
-    size = 1 << max(21, int(len(data)).bit_length())
+    size = 1 << max(20, int(len(data)).bit_length())
     up, down = _powers(size)
     inside = ~parts[data]
     edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))

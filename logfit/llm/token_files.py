@@ -113,7 +113,7 @@ def write_token_files(
         part, run, before = TaskContext.get().partitionId(), 0, 0
         known = _known(shared.value)
         for batch in batches:
-            for at, found in encode_texts(batch["text"].tolist(), known, 2_000_000):
+            for at, found in encode_texts(batch["text"].tolist(), known):
                 ids = np.frombuffer(b"".join([x + end for x in found]), "<u4")
                 doc_ids = [None if pd.isna(x) else int(x) for x in batch["id"].iloc[at : at + len(found)]]
                 chunks, more, ranks = pack(ids)

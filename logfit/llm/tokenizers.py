@@ -33,7 +33,7 @@ class KnownIds:
     before the older one is dropped.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 400_000):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 300_000):
         self.encode, self.limit = encode, limit
         self.newer: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
@@ -70,7 +70,7 @@ def unit_text(unit: str) -> str:
     return unit[1:] if unit[:1] == _HEAD else " " + unit
 
 
-def encode_texts(texts: list[str | None], known: KnownIds, limit: int = 4_000_000) -> Iterator[tuple[int, list[bytes]]]:
+def encode_texts(texts: list[str | None], known: KnownIds, limit: int = 2_000_000) -> Iterator[tuple[int, list[bytes]]]:
     """The ids of all texts, in runs of about ``limit`` characters with the position of each run."""
     start, held = 0, 0
     for i, text in enumerate(texts, 1):
