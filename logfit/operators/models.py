@@ -219,7 +219,7 @@ def deviance(predictions: DataFrame, family: str, variance_power: float = 0.0,
     return float(predictions.agg(F.sum(unit)).first()[0])
 
 
-def training_cache(df: DataFrame, rows_per_partition: int = 1_000_000) -> DataFrame:
+def training_cache(df: DataFrame, rows_per_partition: int = 100_000) -> DataFrame:
     """Cache a training set for an iterative solver, with partitions sized to the data.
 
     Solvers scan the training rows once per iteration and pay a fixed cost per task, so a

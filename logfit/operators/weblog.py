@@ -172,7 +172,7 @@ def mean_requests_per_day(valid: DataFrame) -> DataFrame:
     return per_day.agg(
         F.count("*").alias("days"),
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("requests"),
-    ).withColumn("mean_per_day", F.col("requests") / F.col("days"))
+    ).withColumn("mean_per_day", F.try_divide("requests", "days"))
 
 
 def mean_requests_per_host(valid: DataFrame) -> DataFrame:
@@ -197,7 +197,7 @@ def mean_requests_per_host(valid: DataFrame) -> DataFrame:
     return totals.select(
         F.coalesce("hosts", F.lit(0)).cast("bigint").alias("hosts"),
         F.coalesce("total", F.lit(0)).cast("bigint").alias("requests"),
-        (F.col("total") / F.col("hosts")).alias("mean_per_host"),
+        F.try_divide("total", "hosts").alias("mean_per_host"),
         F.col("median").cast("bigint").alias("median_per_host"),
     )
 
@@ -330,3 +330,18 @@ def file_quality(parsed: DataFrame, block_lines: int = 100_000) -> DataFrame:
         F.coalesce("out_of_order", F.lit(0)).cast("bigint").alias("out_of_order"),
         F.coalesce("late", F.lit(0)).cast("bigint").alias("late"),
     )
+
+
+def outages(valid: DataFrame, seconds: int = 3600) -> DataFrame:
+    """Successive request times that lie ``seconds`` or more apart: last_request, next_request, seconds.
+
+    Such a gap never lies inside one piece of ``seconds``, so each piece's first and last times are enough,
+    and the ordered table has one row per piece of the log's span, however many lines there are.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    piece = F.floor(F.timestamp_diff("SECOND", epoch, F.col("ts")) / seconds)
+    pieces = valid.groupBy(piece.alias("piece")).agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+    before = F.lag("last").over(Window.orderBy("piece"))
+    gaps = pieces.select(before.alias("last_request"), F.col("first").alias("next_request"))
+    gaps = gaps.withColumn("seconds", F.timestamp_diff("SECOND", F.col("last_request"), F.col("next_request")))
+    return gaps.where(F.col("seconds") >= seconds)

@@ -38,9 +38,12 @@ def valid_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_parsed_fields(access_lines(spark, data_dir), "line")
 
 
-def log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse every line, write valid rows by day and bad lines to quarantine, read both back."""
-    out_dir = shared_scratch(spark, "log-ingest")
+def log_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parse every line, write valid rows by day and bad lines to quarantine, read both back.
+
+    ``out_dir`` keeps the result; a later run with the same folder replaces it.
+    """
+    out_dir = out_dir or shared_scratch(spark, "log-ingest")
     ingest.write_parsed(ingest.parse_lines(access_lines(spark, data_dir)), out_dir)
     return ingest.read_ingested(spark, out_dir)
 
@@ -105,9 +108,12 @@ def log_day_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return weblog.day_status_counts(valid_log(spark, data_dir))
 
 
-def log_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily traffic table, saved as Parquet for dashboards and read back from there."""
-    out = shared_scratch(spark, "daily-report")
+def log_daily_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Daily traffic table, saved as Parquet for dashboards and read back from there.
+
+    ``out_dir`` keeps the table; a later run with the same folder replaces it.
+    """
+    out = out_dir or shared_scratch(spark, "daily-report")
     weblog.daily_report(valid_log(spark, data_dir)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
@@ -136,3 +142,8 @@ def log_approx_top_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hosts above 1% of valid lines, from Misra-Gries summaries of 2,000 counters per task."""
     hits = sketches.heavy_hitters(valid_log(spark, data_dir), "host", share=0.01, k=2000)
     return hits.select(F.col("key").alias("host"), F.col("estimate").alias("approx_requests"))
+
+
+def log_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every time without a request for an hour or longer."""
+    return weblog.outages(valid_log(spark, data_dir))

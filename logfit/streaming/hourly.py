@@ -1,66 +1,46 @@
 """Streaming requests, errors and distinct hosts per hour of event time.
 
-Lines arrive as log files; a line may be late (in a later file) by up to ``late_hours``.
-
-* A stateful aggregation keeps one row per (hour, host): line and error counts.  The
-  watermark (newest event time minus ``late_hours``) lets Spark finalize and drop hours
-  that can no longer change, so state stays bounded.
-* In update mode each micro-batch emits the (hour, host) rows it changed, with their
-  running totals.  ``foreachBatch`` appends them to a changelog partitioned by batch id,
-  replacing that batch's partition on a re-run, so a restart never double counts.
-* The hourly table is read from the changelog: the newest row of every (hour, host), then
-  summed per hour.  Distinct hosts are counted from (hour, host) keys, never from a set
-  held in one place.
+Lines arrive as log files, in any order and however late.  Each micro-batch counts its own lines per
+(hour, host) and saves the counts under its batch id; a batch that is delivered again after a crash
+replaces what it saved.  The hourly table adds the batches' counts up when it is read, so no line is
+ever too late, and nothing but the list of files already seen is kept between batches.
+Distinct hosts are counted from (hour, host) rows, never from a set held in one place.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logfit.functions.logparse import with_parsed_fields
+from logfit.functions.logparse import valid_parsed_fields
 from logfit.streaming.ingest import log_file_stream
 
-CHANGELOG = "hour_host_changes"
+COUNTS = "hour_host_counts"
 
 
-def _epoch() -> F.Column:
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
-def hourly_host_counts(stream: DataFrame, late_hours: int = 3) -> DataFrame:
-    """Running (hour, host) line and error counts of a stream of ``line`` rows."""
-    parsed = with_parsed_fields(stream, "line").where("valid")
-    # Watermarks need a TIMESTAMP column: the wall-clock value becomes the instant with
-    # the same reading in UTC (microseconds since the epoch), independent of session zone.
-    events = parsed.select(
-        F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), "ts")).alias("event_time"),
-        "host",
-        F.col("status").between(400, 599).alias("is_error"),
-    ).withWatermark("event_time", f"{late_hours} hours")
-    return events.groupBy(F.window("event_time", "1 hour").alias("w"), "host").agg(
-        F.count("*").alias("requests"), F.count_if("is_error").alias("errors")
+def hourly_host_counts(lines: DataFrame) -> DataFrame:
+    """Requests and errors per written hour and host of a table of ``line`` rows."""
+    valid = valid_parsed_fields(lines, "line")
+    return valid.groupBy("day", F.hour("ts").alias("hour"), "host").agg(
+        F.count("*").alias("requests"), F.count_if(F.col("status").between(400, 599)).alias("errors")
     )
 
 
-def _append_changes(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    rows = batch.select(
-        F.col("w.start").alias("hour_utc"), "host", "requests", "errors",
-        F.lit(batch_id).cast("bigint").alias("batch_id"),
-    )
+def save_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Save one micro-batch's counts, in place of any that an earlier attempt left."""
+    rows = hourly_host_counts(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(os.path.join(out_dir, CHANGELOG)))
+     .partitionBy("batch_id").parquet(os.path.join(out_dir, COUNTS)))
 
 
 def run_hourly_counts(spark: SparkSession, input_dir: str, out_dir: str, checkpoint_dir: str,
-                      files_per_batch: int | None = None, late_hours: int = 3):
+                      files_per_batch: int | None = None):
     """Start (or resume) the hourly-count stream; stops when all present files are done."""
-    counts = hourly_host_counts(log_file_stream(spark, input_dir, files_per_batch), late_hours)
     return (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(lambda df, bid: _append_changes(df, bid, out_dir))
+        log_file_stream(spark, input_dir, files_per_batch).writeStream
+        .foreachBatch(lambda df, bid: save_batch(df, bid, out_dir))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -68,14 +48,17 @@ def run_hourly_counts(spark: SparkSession, input_dir: str, out_dir: str, checkpo
 
 
 def read_hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Hourly requests, errors and distinct hosts from the changelog (newest row per key)."""
-    changes = spark.read.parquet(os.path.join(out_dir, CHANGELOG))
-    newest = Window.partitionBy("hour_utc", "host").orderBy(F.col("batch_id").desc())
-    latest = changes.withColumn("rn", F.row_number().over(newest)).where("rn = 1")
-    per_hour = latest.groupBy("hour_utc").agg(
+    """Hourly requests, errors and distinct hosts over all batches."""
+    schema = "day date, hour int, host string, requests bigint, errors bigint, batch_id bigint"
+    saved = spark.read.schema(schema).parquet(os.path.join(out_dir, COUNTS))
+    per_host = saved.groupBy("day", "hour", "host").agg(F.sum("requests").alias("requests"), F.sum("errors").alias("errors"))
+    return per_host.groupBy("day", "hour").agg(
         F.sum("requests").cast("bigint").alias("requests"),
         F.sum("errors").cast("bigint").alias("errors"),
         F.count("*").alias("hosts"),
-    )
-    wall_clock = F.timestamp_add("MICROSECOND", F.unix_micros("hour_utc"), _epoch())
-    return per_hour.select(wall_clock.alias("hour_start"), "requests", "errors", "hosts")
+    ).select(written_hour().alias("hour_start"), "requests", "errors", "hosts")
+
+
+def written_hour() -> F.Column:
+    """The wall-clock start of the hour in columns ``day`` and ``hour``, in no time zone."""
+    return F.timestamp_add("HOUR", F.col("hour"), F.col("day").cast("timestamp_ntz"))

@@ -73,3 +73,17 @@ def test_hourly_counts_equal_batch_counts(spark):
     got = {(r["hour_start"].day, r["hour_start"].hour): (r["requests"], r["errors"], r["hosts"])
            for r in hourly.read_hourly_counts(spark, out).collect()}
     assert got == {k: (v[0], v[1], len(v[2])) for k, v in expected.items()}
+
+
+def test_old_files_and_many_servers_lose_no_line(spark):
+    base = tempfile.mkdtemp(prefix="hourly-servers-")
+    landing, out, ckpt = (os.path.join(base, p) for p in ("in", "out", "ckpt"))
+    for day in (2, 3):
+        for server in range(6):
+            name = f"logs/s{server}/access-202407{day:02d}.log.gz"
+            _land(landing, name, _day_lines(day))
+            if day == 2:
+                stamp = os.path.getmtime(os.path.join(landing, name)) - 9 * 86_400
+                os.utime(os.path.join(landing, name), (stamp, stamp))
+    hourly.run_hourly_counts(spark, landing, out, ckpt, files_per_batch=2).awaitTermination()
+    assert sum(r["requests"] for r in hourly.read_hourly_counts(spark, out).collect()) == 12 * 41
