@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from logfit.llm.text import slices, word_hashes
 from logfit.session import cut_lineage
 
-DEPTH = 6
+DEPTH = 5
 #: The smallest share of all training bytes that a state's transition must have.  It bounds the tree
 #: to (DEPTH + 1) / SHARE transitions.
 SHARE = 1e-6
@@ -91,7 +91,7 @@ class SuffixTree:
     def scores(self, run: list[bytes]) -> np.ndarray:
         """The log10 probability of each text."""
         packed, owner = transitions(run)
-        unique, back = np.unique(packed, return_inverse=True)
+        back, unique = pd.factorize(packed)
         return np.bincount(owner, np.log10(self.probability(unique))[back], len(run))
 
 
@@ -125,7 +125,7 @@ def _count_block(texts: pd.DataFrame) -> pd.DataFrame:
 def learn_tree(moves: DataFrame) -> SuffixTree:
     """Build the tree from transitions (key, n) of full depth; shorter ones are their sums."""
     level = F.explode(F.sequence(F.lit(0), F.lit(DEPTH))).alias("level")
-    by_level = moves.select("key", "n", level).groupBy(
+    by_level = moves.groupBy("key").agg(F.sum("n").alias("n")).select("key", "n", level).groupBy(
         "level", F.expr("key & (shiftleft(1L, 8 * level + 8) - 1)").alias("key")
     ).agg(F.sum("n").alias("n"))
     total = moves.agg(F.sum("n")).first()[0] or 0
@@ -154,10 +154,10 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     )
     schema = "block int, is_word boolean, key long, n long"
     counted = cut_lineage(texts.groupBy("block").applyInPandas(_count_block, schema), "suffix-tree")
-    tree = learn_tree(counted.where("not is_word").groupBy("key").agg(F.sum("n").alias("n")))
+    tree = learn_tree(counted.where("not is_word"))
 
     words = counted.where("is_word")
-    known = words.groupBy("key").agg(F.sum("n").alias("count"))
+    known = cut_lineage(words.groupBy("key").agg(F.sum("n").alias("count")), "vocabulary")
     n, v = known.where("count > 0").agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     shared = docs.sparkSession.sparkContext.broadcast(tree)
 
