@@ -11,8 +11,6 @@ words with single spaces between and one end mark, so all texts share one distri
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -95,30 +93,51 @@ class SuffixTree:
         return np.bincount(owner, np.log10(self.probability(unique))[back], len(run))
 
 
-def _counted(values: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique(np.concatenate(values or [np.zeros(0, np.int64)]), return_counts=True)
+class Tally:
+    """Counts of keys that come in portions.
+
+    Portions are merged as soon as they reach similar sizes, so memory follows the number of distinct keys.
+    """
+
+    def __init__(self):
+        self.portions = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+
+    def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
+        """Add sorted distinct keys with their counts."""
+        self.portions.append((keys, counts))
+        while len(self.portions) > 1 and len(self.portions[-2][0]) < 2 * len(self.portions[-1][0]):
+            self.portions[-2:] = [self._merged(self.portions[-2:])]
+
+    def total(self) -> tuple[np.ndarray, np.ndarray]:
+        """All distinct keys, sorted, and their counts."""
+        self.portions = [self._merged(self.portions)]
+        return self.portions[0]
+
+    @staticmethod
+    def _merged(portions: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        keys, counts = (np.concatenate(x) for x in zip(*portions, strict=True))
+        order = np.argsort(keys, kind="stable")  # merges sorted runs in linear time
+        keys = keys[order]
+        first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+        return keys[first], np.add.reduceat(counts[order], first)
 
 
 def _count_block(texts: pd.DataFrame) -> pd.DataFrame:
     """Transitions of a block's training texts, and its words with their number in those texts."""
-    moves, words, trained = [], [], []
+    moves, words = Tally(), Tally()
     learn = ~texts["held_out"].to_numpy()
     for at, run in slices(texts["text"].tolist()):
+        trained = learn[at : at + len(run)]
         hashes, first = word_hashes(run)
-        own = np.repeat(learn[at : at + len(run)], np.diff(first))
-        words.append(hashes.view(np.int64))
-        trained.append(hashes.view(np.int64)[own])
-        if own := [x for x, use in zip(run, learn[at : at + len(run)], strict=True) if use]:
-            moves.append(transitions(own)[0])
-    end = np.full(1, END_WORD).view(np.int64)
-    words, trained = np.unique(np.concatenate([*words, end])), _counted([*trained, np.repeat(end, learn.sum())])
-    n = np.zeros(len(words), np.int64)
-    n[np.searchsorted(words, trained[0])] = trained[1]
-    packed, counts = _counted(moves)
+        distinct, own = np.unique(hashes.view(np.int64), return_inverse=True)
+        words.add(distinct, np.bincount(own, np.repeat(trained, np.diff(first)), len(distinct)).astype(np.int64))
+        if trained.any():
+            moves.add(*np.unique(transitions([x for x, use in zip(run, trained, strict=True) if use])[0], return_counts=True))
+    words.add(np.full(1, END_WORD).view(np.int64), np.full(1, learn.sum()))
     block = texts["block"].iloc[0]
     return pd.concat([
-        pd.DataFrame({"block": block, "is_word": True, "key": words, "n": n}),
-        pd.DataFrame({"block": block, "is_word": False, "key": packed, "n": counts}),
+        pd.DataFrame({"block": block, "is_word": is_word, "key": keys, "n": n})
+        for is_word, (keys, n) in ((True, words.total()), (False, moves.total()))
     ])
 
 
