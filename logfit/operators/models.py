@@ -60,9 +60,10 @@ def fit_ridge_irls(train: DataFrame, reg: float, features: str = "features", lab
 
 def fit_logistic(train: DataFrame, reg: float = 0.0, alpha: float = 0.0, max_iter: int = 100,
                  features: str = "features", label: str = "label", family: str = "binomial",
-                 tol: float = 1e-6) -> LogisticRegressionModel:
-    est = LogisticRegression(featuresCol=features, labelCol=label, regParam=reg, elasticNetParam=alpha,
-                             maxIter=max_iter, family=family, standardization=True, fitIntercept=True, tol=tol)
+                 tol: float = 1e-6, standardization: bool = True) -> LogisticRegressionModel:
+    """Logistic fit; without ``standardization`` the penalty falls on the weights themselves (all s_j = 1)."""
+    est = LogisticRegression(featuresCol=features, labelCol=label, regParam=reg, elasticNetParam=alpha, maxIter=max_iter,
+                             family=family, standardization=standardization, fitIntercept=True, tol=tol)
     return est.fit(train)
 
 
@@ -134,6 +135,39 @@ def fit_glm(train: DataFrame, family: str, link: str | None, lam: float = 0.0, m
     return _glm(family, link, reg, max_iter, features, label, variance_power, link_power, tol).fit(train)
 
 
+def fit_log_least_squares(train: DataFrame, lam: float = 0.0, max_iter: int = 100, tol: float = 1e-10):
+    """Least squares with a log link: a gaussian GLM, whose labels may be zero.
+
+    MLlib starts this pair from log(label).  Here reweighting starts from the Poisson fit, and each step is
+    MLlib's weighted least squares.  Minimizes (1/2n) sum((y - mu)^2) + lam/2 * sum(w^2).  The returned linear
+    model predicts log(mu); ``log_means`` turns that into means.
+    """
+    model, before = fit_glm(train, "poisson", "log", lam), None
+    mean = F.col("prediction")
+    for _ in range(max_iter):
+        scored = model.transform(train) if before is None else log_means(model, train)
+        step = scored.select(
+            "features", (mean * mean).alias("weight"), (F.log(mean) + F.col("label") / mean - 1).alias("target"),
+            F.pow(F.col("label") - mean, 2).alias("error"),
+        )
+        w, t = F.col("weight"), F.col("target")
+        n, total, first, second, error = step.agg(F.count("*"), F.sum(w), F.sum(w * t), F.sum(w * t * t), F.sum("error")).first()
+        loss = error / n + lam * float(sum(x * x for x in model.coefficients.toArray()))
+        if before is not None and abs(before - loss) <= tol * abs(loss):
+            return model
+        # MLlib divides the strength by the target's weighted deviation
+        deviation = math.sqrt(max(second / total - (first / total) ** 2, 0.0)) or 1.0
+        model, before = LinearRegression(
+            labelCol="target", weightCol="weight", regParam=lam * n / total * deviation, standardization=False, solver="normal"
+        ).fit(step), loss
+    return model
+
+
+def log_means(model, df: DataFrame) -> DataFrame:
+    """Rows with the means that a model of their logarithms predicts."""
+    return model.transform(df).withColumn("prediction", F.exp("prediction"))
+
+
 def coefficient_rows(spark: SparkSession, model, names: Sequence[str], extra: dict[str, float] | None = None,
                      model_name: str | None = None) -> DataFrame:
     """(term, value) rows: one per feature, 'intercept', then any extra named values."""
@@ -219,6 +253,22 @@ def deviance(predictions: DataFrame, family: str, variance_power: float = 0.0,
     return float(predictions.agg(F.sum(unit)).first()[0])
 
 
+def binomial_deviance(predictions: DataFrame, trials: str, label: str = "label", prediction: str = "prediction") -> float | None:
+    """Deviance per trial of fitted shares; ``label`` is the observed share of ``trials``."""
+    s, p, n = F.col(label), F.col(prediction), F.col(trials)
+    part = lambda seen, fitted: F.when(seen > 0, seen * F.log(seen / fitted)).otherwise(0.0)
+    return predictions.agg(2 * F.sum(n * (part(s, p) + part(1 - s, 1 - p))) / F.sum(n)).first()[0]
+
+
+def logistic_objective(model: LogisticRegressionModel, df: DataFrame, reg: float, alpha: float, label: str = "label") -> float:
+    """Mean log-loss plus the elastic-net penalty on the weights as they are."""
+    margin = to_array("rawPrediction")[1] * (2 * F.col(label) - 1)
+    loss = F.greatest(-margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin)))
+    w = model.coefficients.toArray()
+    penalty = reg * (alpha * abs(w).sum() + (1 - alpha) / 2 * (w * w).sum())
+    return float(model.transform(df).agg(F.avg(loss)).first()[0] + penalty)
+
+
 def training_cache(df: DataFrame, rows_per_partition: int = 100_000) -> DataFrame:
     """Cache a training set for an iterative solver, with partitions sized to the data.
 

@@ -3,16 +3,13 @@
 * Distinct counts use DataSketches HLL sketches (``hll_sketch_agg``): a few KB per group,
   exact while a group holds few values, mergeable across partitions and days.
 * Quantiles use Spark's ``percentile_approx`` (a Greenwald-Khanna style summary).
-* Heavy hitters use Misra-Gries summaries built per partition in Arrow batches and summed
-  per key: with ``k`` counters every estimate lies in ``[f - N/(k+1), f]`` for a key of
-  exact count ``f`` among ``N`` values, so no key is over-counted and none is missed.
+* Heavy hitters use ``approx_top_k``, a frequent-items sketch of fixed size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,36 +32,13 @@ def approx_quantiles(df: DataFrame, value: str, qs: Sequence[float], accuracy: i
     )
 
 
-def _misra_gries(batches: Iterator[pd.DataFrame], column: str, k: int) -> Iterator[pd.DataFrame]:
-    counters = pd.Series(dtype="int64")
-    seen = 0
-    for batch in batches:
-        values = batch[column].dropna()
-        seen += len(batch)
-        counters = counters.add(values.value_counts(), fill_value=0).astype("int64")
-        if len(counters) > k:
-            cut = counters.nlargest(k + 1).iloc[-1]
-            counters = counters[counters > cut] - cut
-    out = pd.DataFrame({"key": counters.index.astype(str), "estimate": counters.values.astype("int64")})
-    total = pd.DataFrame({"key": [None], "estimate": [seen]})
-    yield pd.concat([out, total], ignore_index=True)
+def heavy_hitters(df: DataFrame, column: str, share: float, k: int = 10_000) -> DataFrame:
+    """Keys of ``column`` that hold more than ``share`` of all rows: key, estimate, total.
 
-
-def heavy_hitters(df: DataFrame, column: str, share: float, k: int | None = None) -> DataFrame:
-    """Keys of ``column`` whose count may exceed ``share`` of all rows, with estimates.
-
-    One pass; each partition keeps at most ``k`` counters (default ``4 / share``), so a
-    key above ``share * N`` always survives and its estimate undercounts by at most
-    ``N / (k + 1)``.  Returns ``key, estimate, total`` for keys whose estimate exceeds
-    ``share * N - N / (k + 1)``, i.e. every true heavy hitter.
+    One aggregation whose sketch tracks ``k`` keys, so an estimate is off by less than ``4 / k`` of all
+    rows.  No key above the share is missed; one slightly below it may be reported.
     """
-    k = k or int(4 / share)
-    summaries = df.select(column).mapInPandas(
-        lambda it: _misra_gries(it, column, k), schema="key string, estimate bigint"
-    )
-    sums = summaries.groupBy("key").agg(F.sum("estimate").alias("estimate"))
-    # The row count is a scalar subquery over the same (shuffle-reused) summary table.
-    total = sums.where(F.col("key").isNull()).select("estimate").scalar()
-    keys = sums.where(F.col("key").isNotNull()).withColumn("total", total)
-    slack = F.col("total") / (k + 1)
-    return keys.where(F.col("estimate") > F.col("total") * share - slack).select("key", "estimate", "total")
+    top = F.call_function("approx_top_k", F.col(column), F.lit(int(2 / share)), F.lit(k))
+    found = df.agg(top.alias("top"), F.count("*").alias("total"))
+    hits = found.select(F.inline("top").alias("key", "estimate"), "total")
+    return hits.where(F.col("key").isNotNull() & (F.col("estimate") > F.col("total") * (share - 4 / k)))

@@ -5,14 +5,27 @@ All jobs use complete records split 70/30 by a hash of ``instant`` (``bike_prep`
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import GeneralizedLinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logfit.functions.hashing import split_label
+from logfit.functions.numbers import strict_double
 from logfit.operators import features, models
 from logfit.operators.vectors import assemble, to_array, to_vector
-from logfit.plans.bike_prep import CATEGORICAL, CONTINUOUS, FEATURES, LABEL, complete_records
+from logfit.plans.bike_prep import (
+    CATEGORICAL,
+    CONTINUOUS,
+    FEATURES,
+    LABEL,
+    SPLIT_SEED,
+    TRAIN_SHARE,
+    complete_records,
+    raw_records,
+)
 
 GLM_STRENGTH = 0.01
 LINEAR_STRENGTH = 0.01
@@ -85,26 +98,56 @@ def _link_name(link: str | None, link_power: float) -> str:
 
 
 def bike_glm_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test RMSE and training deviance for six family/link pairs (L2 0.01, intercept)."""
-    df = raw_design(spark, data_dir)
-    train, test = _split(df)
+    """Test RMSE and training deviance for six family/link pairs (L2 0.01, intercept).
+
+    The gamma family leaves out zero counts.  A fit whose means are not finite reports nulls.
+    """
+    train, test = _split(raw_design(spark, data_dir))
     train = models.training_cache(train)
     rows = []
     try:
         for family, link, vp, lp in GLM_PAIRS:
             tr, te = (train.where("label > 0"), test.where("label > 0")) if family == "gamma" else (train, test)
-            try:
+            if (family, link) == ("gaussian", "log"):
+                m = models.fit_log_least_squares(tr, GLM_STRENGTH)
+                fitted, predicted = models.log_means(m, tr), models.log_means(m, te)
+            else:
                 m = models.fit_glm(tr, family, link, lam=GLM_STRENGTH, max_iter=100, variance_power=vp, link_power=lp)
-                pred = m.transform(te)
-                dev = models.deviance(m.transform(tr), family, vp)
-                rows.append((family, _link_name(link, lp), models.rmse(pred), float(dev)))
-            except Exception:
-                rows.append((family, _link_name(link, lp), None, None))
+                fitted, predicted = m.transform(tr), m.transform(te)
+            found = models.rmse(predicted), models.deviance(fitted, family, vp)
+            finite = all(x is not None and math.isfinite(x) for x in found)
+            rows.append((family, _link_name(link, lp), *(found if finite else (None, None))))
     finally:
         train.unpersist()
     return spark.createDataFrame(rows, "family string, link string, test_rmse double, train_deviance double")
 
 
+def casual_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features, the share of casual riders as label, all riders as ``riders``, and the split."""
+    cells = [strict_double(F.col(c)).alias(c) for c in [*FEATURES, "casual", "registered"]]
+    counts = raw_records(spark, data_dir).select("instant", *cells).dropna()
+    riders = F.col("casual") + F.col("registered")
+    counts = counts.where((F.col("casual") >= 0) & (F.col("registered") >= 0) & (riders > 0))
+    return assemble(counts, FEATURES).select(
+        "features", (F.col("casual") / riders).alias("label"), riders.alias("riders"),
+        split_label(SPLIT_SEED, F.col("instant"), TRAIN_SHARE).alias("split"),
+    )
+
+
+def bike_casual_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Binomial models of the share of casual riders under three links: deviance per rider on both splits."""
+    train, test = _split(casual_shares(spark, data_dir))
+    train = models.training_cache(train)
+    try:
+        rows = []
+        for link in ("logit", "probit", "cloglog"):
+            m = GeneralizedLinearRegression(family="binomial", link=link, weightCol="riders", maxIter=100, tol=1e-10).fit(train)
+            rows.append((link, *(models.binomial_deviance(m.transform(part), "riders") for part in (train, test))))
+    finally:
+        train.unpersist()
+    return spark.createDataFrame(rows, "link string, train_deviance double, test_deviance double")
+
+
 def _solver_fits(train: DataFrame, test: DataFrame) -> list[tuple[str, float, int]]:
     out = []
     for name, alpha in SOLVER_MODELS.items():

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logfit.functions.logparse import valid_parsed_fields
@@ -61,3 +61,36 @@ def log_agent_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("host").alias("hosts"),
         F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes"),
     )
+
+
+def visitor_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid lines with the kind of their agent; a visitor is a host with its agent text."""
+    families = read_table(spark, data_dir, "agent_families")
+    return valid_combined(spark, data_dir).withColumn("kind", agent_family(F.col("agent"), families)["kind"])
+
+
+def log_visit_sources(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """Visits, visitors, requests and one-request visits per site that people came from; null stands for no site.
+
+    A visit ends with more than ``gap_seconds`` of silence.  Lines are first added up by visitor and stretch of
+    half a gap, which can't hold such a silence, so that only those few rows are put in order for each visitor.
+    """
+    people = visitor_lines(spark, data_dir).where(~F.col("kind").eqNullSafe("crawler"))
+    seconds = F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("ts"))
+    stretches = people.groupBy("host", "agent", F.floor(seconds / (gap_seconds / 2)).alias("stretch")).agg(
+        F.min(F.struct("ts", "file", "line_no", site(F.col("referrer")).alias("source"))).alias("first"),
+        F.max("ts").alias("last"),
+        F.count("*").alias("requests"),
+    )
+    in_order = Window.partitionBy("host", "agent").orderBy("stretch")
+    silence = F.timestamp_diff("SECOND", F.lag("last").over(in_order), F.col("first.ts"))
+    starts = stretches.withColumn("starts", F.coalesce(silence > gap_seconds, F.lit(True)).cast("int"))
+    visits = starts.withColumn("visit", F.sum("starts").over(in_order)).groupBy("host", "agent", "visit").agg(
+        F.min("first")["source"].alias("source"), F.sum("requests").alias("requests")
+    )
+    return visits.groupBy("source").agg(
+        F.count("*").alias("visits"),
+        F.count_distinct("host", "agent").alias("visitors"),
+        F.sum("requests").alias("requests"),
+        F.count_if(F.col("requests") == 1).alias("single"),
+    )

@@ -139,8 +139,8 @@ def log_approx_byte_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_approx_top_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hosts above 1% of valid lines, from Misra-Gries summaries of 2,000 counters per task."""
-    hits = sketches.heavy_hitters(valid_log(spark, data_dir), "host", share=0.01, k=2000)
+    """Hosts above 1% of valid lines, from one sketch that tracks 10,000 hosts."""
+    hits = sketches.heavy_hitters(valid_log(spark, data_dir), "host", share=0.01)
     return hits.select(F.col("key").alias("host"), F.col("estimate").alias("approx_requests"))
 
 

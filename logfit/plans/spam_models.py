@@ -74,6 +74,22 @@ def spam_logistic_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "penalty string, test_accuracy double, nonzero int, top_feature string")
 
 
+def spam_logistic_unscaled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The penalized fits with the penalty on raw weights: objective, test accuracy, strongest feature."""
+    data, feats = vectors_and_split(spark, data_dir)
+    train, test = models.training_cache(data.where("split = 'train'")), data.where("split = 'test'")
+    rows = []
+    try:
+        for name, alpha in PENALTIES.items():
+            m = models.fit_logistic(train, STRENGTH, alpha, max_iter=1000, tol=1e-10, standardization=False)
+            accuracy = models.accuracy(models.binary_predictions(m, test))
+            top = _top_feature(m.coefficients.toArray().tolist(), feats)
+            rows.append((name, models.logistic_objective(m, train, STRENGTH, alpha), accuracy, top))
+    finally:
+        train.unpersist()
+    return spark.createDataFrame(rows, "penalty string, objective double, test_accuracy double, top_feature string")
+
+
 def spam_logistic_plain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpenalized logistic fit, 50 iterations: test and training accuracy, strongest feature."""
     fitted, train, test, feats = _fits(spark, data_dir, {"none": (0.0, 0.0, 50)})

@@ -43,3 +43,27 @@ def test_outages_equal_plain_gaps(spark, sf001):
     times = sorted(r["ts"] for r in logs.valid_log(spark, sf001).select("ts").distinct().collect())
     gaps = {(a, b, int((b - a).total_seconds())) for a, b in zip(times, times[1:]) if (b - a).total_seconds() >= 3600}
     assert gaps and {tuple(r) for r in logs.log_outages(spark, sf001).collect()} == gaps
+
+
+def test_visit_sources_equal_plain_visits(spark, sf001):
+    people, visits = defaultdict(list), []
+    lines = combined_logs.visitor_lines(spark, sf001)
+    for r in lines.select("host", "agent", "kind", "ts", "file", "line_no", combined_logs.site(lines["referrer"]).alias("site")).collect():
+        if r["kind"] != "crawler":
+            people[r["host"], r["agent"]].append((r["ts"], r["file"], r["line_no"], r["site"]))
+    for visitor, seen in people.items():
+        last = None
+        for ts, _, _, site in sorted(seen, key=lambda x: x[:3]):
+            if last is None or (ts - last).total_seconds() > 1800:
+                visits.append([site, visitor, 0])
+            visits[-1][2] += 1
+            last = ts
+    want = defaultdict(lambda: [0, set(), 0, 0])
+    for site, visitor, requests in visits:
+        own = want[site]
+        own[0] += 1
+        own[1].add(visitor)
+        own[2] += requests
+        own[3] += requests == 1
+    found = {r["source"]: tuple(r)[1:] for r in combined_logs.log_visit_sources(spark, sf001).collect()}
+    assert found == {k: (a, len(b), c, d) for k, (a, b, c, d) in want.items()}

@@ -125,3 +125,49 @@ def test_gaussian_identity_glm_penalty_on_raw_coefficients(spark):
     Xc, yc = X - X.mean(0), y - y.mean()
     w = np.linalg.solve(Xc.T @ Xc / n + lam * np.eye(3), Xc.T @ yc / n)
     assert np.allclose(m.coefficients.toArray(), w, atol=1e-6)
+
+
+def test_log_least_squares_is_stationary_with_zero_labels(spark):
+    rng, X = _data(6)
+    X = X / [1.0, 5.0, 1.0]
+    y = rng.poisson(np.exp(0.2 + X @ [0.4, 0.3, -0.2])).astype(float)
+    assert (y == 0).any()
+    lam = 0.05
+    m = models.fit_log_least_squares(_frame(spark, X, y), lam)
+    w = m.coefficients.toArray()
+    mu = np.exp(m.intercept + X @ w)
+    assert np.abs(X.T @ (mu * (mu - y)) / len(y) + lam * w).max() < 1e-3
+    assert abs(np.mean(mu * (mu - y))) < 1e-3
+
+
+def test_penalty_on_raw_weights(spark):
+    rng, X = _data(7)
+    y = (rng.random(len(X)) < 1 / (1 + np.exp(1 - X @ [1.0, 0.1, 2.0]))).astype(float)
+    df, lam = _frame(spark, X, y), 0.05
+    m = models.fit_logistic(df, lam, 0.0, max_iter=500, tol=1e-12, standardization=False)
+    w, e = m.coefficients.toArray(), m.intercept + X @ m.coefficients.toArray()
+    assert np.abs(X.T @ (1 / (1 + np.exp(-e)) - y) / len(y) + lam * w).max() < 1e-5
+    loss = np.mean(np.log1p(np.exp(e)) - y * e)
+    for alpha in (0.0, 0.5):
+        want = loss + lam * (alpha * np.abs(w).sum() + (1 - alpha) / 2 * (w * w).sum())
+        assert abs(models.logistic_objective(m, df, lam, alpha) - want) < 1e-9
+
+
+def test_casual_share_reaches_the_least_deviance(spark, sf0001):
+    from logfit.operators.vectors import to_array
+    from logfit.plans import bike_models
+
+    rows = bike_models.casual_shares(spark, sf0001).select(to_array("features").alias("f"), "label", "riders", "split").toPandas()
+    X = np.hstack([np.ones((len(rows), 1)), np.vstack(rows["f"])])
+    s, n, train = rows["label"].to_numpy(), rows["riders"].to_numpy(), (rows["split"] == "train").to_numpy()
+    beta, A, weight = np.zeros(X.shape[1]), X[train], n[train]
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-A @ beta))
+        beta += np.linalg.pinv(A.T @ (A * (weight * p * (1 - p))[:, None])) @ (A.T @ (weight * (s[train] - p)))
+    p = 1 / (1 + np.exp(-X @ beta))
+    part = lambda a, b: np.where(a > 0, a * np.log(np.where(a > 0, a, 1) / b), 0)
+    unit = 2 * n * (part(s, p) + part(1 - s, 1 - p))
+    found = {r["link"]: r for r in bike_models.bike_casual_share(spark, sf0001).collect()}
+    assert set(found) == {"logit", "probit", "cloglog"}
+    assert abs(found["logit"]["train_deviance"] - unit[train].sum() / n[train].sum()) < 1e-7
+    assert abs(found["logit"]["test_deviance"] - unit[~train].sum() / n[~train].sum()) < 1e-6
