@@ -112,7 +112,7 @@ def _covered(shared, coverage: float):
             for start, run in slices(texts.tolist()):
                 for (text, item), matches in sorted(seeds.matches(run).items()):
                     words = int(seeds.words[item])
-                    if len({p for p, _ in matches}) + MIN_MATCH - 1 < min(words, MIN_MATCH) * coverage:
+                    if len({p for p, _ in matches}) * MIN_MATCH < words * coverage:  # too few words even without overlaps
                         continue
                     tiles = tile(matches)
                     share = sum(t[2] for t in tiles) / words
