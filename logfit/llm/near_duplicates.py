@@ -6,9 +6,10 @@ lands on a random signature position; a position keeps the shingle that arrives
 stream ends as soon as its next arrival comes later than the slowest position's first one,
 so long signatures cost little more than short ones.
 
-Texts whose signatures agree in a band are sorted by what follows the band, which puts the most similar
-ones side by side.  Only neighbours are compared, so a group of any size costs as many comparisons
-as it has members, and each pair gets a chance in every band that it shares.
+Texts whose signatures agree in a band are candidates for each other.  Most groups of duplicates come
+together at low cost: sorted by what follows the band, the most similar texts stand side by side, and in
+a large bucket each text also meets the one that most others share bands with, usually the original.  Then
+every pair that shares a large bucket and is still in two classes is compared, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ BANDS, ROWS = 30, 5
 #: Signature positions after a band by which its texts are sorted, and how many must agree to compare two.
 TAIL, TAIL_AGREES = 8, 4
 NEIGHBOURS = 3
+#: Shingles in a block of a large bucket; a task compares two blocks at a time.
+BLOCK_SHINGLES = 1 << 18
 
 _ELEMENT = np.uint64((1 << 44) - 1)
 
@@ -123,16 +126,77 @@ def _jaccard(left: Column, right: Column) -> Column:
     return jaccard(left, right)
 
 
+def _links_between(rows: pd.DataFrame, similarity: float) -> pd.DataFrame:
+    """Links that join the classes of two blocks' texts, or of one block's, wherever two texts are similar enough.
+
+    Texts of one class are not compared, also if a link found here has just joined them.
+    """
+    found: list[tuple[int, int]] = []
+    id_, block, label = (rows[name].to_numpy() for name in ("id", "block", "class_id"))
+    if len(np.unique(label)) > 1:
+        within, label = rows["low"].iloc[0] == rows["high"].iloc[0], np.unique(label, return_inverse=True)[1]
+        size = rows["shingles"].map(len).to_numpy() // 4
+        first = np.cumsum(size) - size
+        values, shingle = np.unique(np.frombuffer(b"".join(rows["shingles"]), "<u4"), return_inverse=True)
+        # small classes first, since one of their texts meets a whole large class at once; then texts made of common shingles
+        common = np.add.reduceat(np.bincount(shingle)[shingle], first) / size
+        held, waiting = np.zeros(len(values), bool), np.ones(len(rows), bool)
+        for i in np.lexsort((-common, np.bincount(label)[label])):
+            waiting[i] = False
+            other = waiting & (label != label[i]) & (np.minimum(size, size[i]) >= similarity * np.maximum(size, size[i]))
+            if not within:
+                other &= block != block[i]
+            if not other.any():
+                continue
+            own = shingle[first[i] : first[i] + size[i]]
+            held[own] = True
+            both = np.add.reduceat(held[shingle], first, dtype=np.int64)
+            held[own] = False
+            near = np.flatnonzero(other & (both / (size + size[i] - both) >= similarity))
+            joined, at = np.unique(label[near], return_index=True)
+            found += [(id_[i], id_[j]) for j in near[at]]
+            label[np.isin(label, joined)] = label[i]
+    pairs = np.array(found, np.int64).reshape(-1, 2)
+    return pd.DataFrame({"a": pairs.min(1), "b": pairs.max(1)})
+
+
+def _remaining_links(members: DataFrame, classes: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links between texts that share a bucket (key, id) but no class yet."""
+    own = members.select("key", "id").join(classes, "id", "left").withColumn("class_id", F.coalesce("class_id", "id"))
+    own = own.join(sets.select("id", F.expr("octet_length(shingles) / 4").alias("size")), "id")
+    mixed = own.groupBy("key").agg(
+        F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"), F.min("class_id").alias("least"), F.max("class_id").alias("most")
+    )
+    rows = own.join(mixed.where("least < most").select("key", "blocks"), "key")
+    rows = rows.withColumn("block", F.expr("cast(pmod(xxhash64(id), blocks) as int)"))
+    rows = rows.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+    rows = rows.select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "id", "class_id")
+    compare = lambda rows: _links_between(rows, similarity)
+    return rows.join(sets, "id").groupBy("key", "low", "high").applyInPandas(compare, "a long, b long")
+
+
 def near_duplicate_links(texts: DataFrame, sketches: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Pairs (a, b) of texts (id, text) whose distinct shingles have a Jaccard similarity of at least ``similarity``."""
+    """Pairs (a, b) that connect all texts (id, text) which similar candidates connect.
+
+    Candidates share a band; they are similar if their distinct shingles have a Jaccard similarity of at least
+    ``similarity``.
+    """
     rows = sketches.select("id", F.explode(F.arrays_zip("keys", "tails")).alias("band"))
     rows = rows.select("id", F.col("band.keys").alias("key"), F.col("band.tails").alias("tail"))
     dealt = rows.repartitionByRange("key", "tail", "id").sortWithinPartitions("key", "tail", "id")
-    pairs = cut_lineage(dealt.mapInPandas(_neighbours, "a long, b long").distinct(), "pairs")
+    # in smaller buckets all texts are neighbours
+    large = rows.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > NEIGHBOURS + 1)
+    members = cut_lineage(rows.select("id", "key").join(large, "key"), "buckets")
+    shared = members.groupBy("id").agg(F.sum("n").alias("shared"))
+    centre = members.join(shared, "id").groupBy("key").agg(F.max(F.struct("shared", "id"))["id"].alias("centre"))
+    to_centre = members.join(centre, "key").where("id <> centre").select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b"))
+    pairs = cut_lineage(dealt.mapInPandas(_neighbours, "a long, b long").union(to_centre).distinct(), "pairs")
+
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     sets = cut_lineage(texts.join(ids, "id", "left_semi").mapInPandas(_shingle_sets, "id long, shingles binary"), "shingles")
     both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-    return both.where(_jaccard("left", "right") >= similarity).select("a", "b")
+    classes = cut_lineage(components(both.where(_jaccard("left", "right") >= similarity)), "classes")
+    return classes.select(F.col("class_id").alias("a"), F.col("id").alias("b")).union(_remaining_links(members, classes, sets, similarity))
 
 
 def components(links: DataFrame) -> DataFrame:
