@@ -88,25 +88,33 @@ def candidates(text: Column) -> Column:
     return F.filter(found, lambda x: x.rlike("[A-Za-z]"))
 
 
+def naming_words(before: Column) -> Column:
+    """The end of the text before a candidate if it says what the candidate is, otherwise an empty text."""
+    return F.regexp_replace(F.regexp_extract(F.right(before, F.lit(CONTEXT)), f"{ASSIGNS}|{HARMLESS}", 0), r"\W+$", "")
+
+
 def find_secrets(
     docs: DataFrame, forest: PipelineModel, id_col: str = "doc_id", text_col: str = "text", path_col: str | None = None
 ) -> DataFrame:
     """Secrets of all whole texts: id_col, found, position (from 1, of the first occurrence), times, score.
 
-    Each different secret of a row is listed once.  Null and empty texts have none; a missing path counts as
-    unknown.  Repeated rows each give their findings.  Other columns are not read.
+    Each different secret of a row is listed once, with the highest score that any of its occurrences gets
+    by the words before it.  Null and empty texts have none; a missing path counts as unknown.  Repeated rows
+    each give their findings.  Other columns are not read.
     """
     path = docs[path_col].cast("string") if path_col else F.lit(None).cast("string")
-    rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"), path.alias("path"))
-    found = rows.select("id", "path", "text", F.explode(candidates(F.col("text"))).alias("found"))
+    rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"), path.alias("path"), F.monotonically_increasing_id().alias("row"))
+    found = rows.select("row", "id", "path", "text", F.explode(candidates(F.col("text"))).alias("found"))
+    parts = F.split("text", F.concat(F.lit(r"\Q"), "found", F.lit(r"\E")))  # the text between the occurrences
     place = found.select(
-        "id", "path", "found", F.expr("instr(text, found)").alias("position"),
-        F.expr("cast((length(text) - length(replace(text, found, ''))) / length(found) as int)").alias("times"),
-        F.expr(f"substring(text, greatest(1, instr(text, found) - {CONTEXT}), least({CONTEXT}, instr(text, found) - 1))").alias("before"),
+        "row", "id", "path", "found", (F.length(parts[0]) + 1).alias("position"), (F.size(parts) - 1).alias("times"),
+        F.explode(F.array_distinct(F.transform(F.slice(parts, 1, F.size(parts) - 1), naming_words))).alias("before"),
     )
     judged = forest.transform(place.select("*", *features(F.col("found"), F.col("before"), F.col("path"))))
     score = vector_to_array("probability")[1]
-    return judged.select(F.col("id").alias(id_col), "found", "position", "times", score.alias("score")).where(F.col("score") >= THRESHOLD)
+    secret = judged.withColumn("score", score).where(F.col("score") >= THRESHOLD)
+    best = secret.groupBy("row", "id", "found", "position", "times").agg(F.max("score").alias("score"))
+    return best.select(F.col("id").alias(id_col), "found", "position", "times", "score")
 
 
 def mask_secrets(docs: DataFrame, secrets: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
