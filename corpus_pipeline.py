@@ -39,7 +39,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def mask_found_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Put a mark in place of every secret; all documents stay."""
-    return mask_secrets(docs, find_secrets(docs, train_forest(labelled_findings(spark))))
+    return mask_secrets(docs, find_secrets(docs, train_forest(labelled_findings(spark)), path_col="source"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

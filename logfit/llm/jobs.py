@@ -58,7 +58,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where secrets stand in the documents; the secrets themselves are given as digests."""
-    found = find_secrets(read_table(spark, data_dir, "documents"), train_forest(labelled_findings(spark)))
+    found = find_secrets(read_table(spark, data_dir, "documents"), train_forest(labelled_findings(spark)), path_col="source")
     return found.select("doc_id", "position", F.length("found").alias("n_chars"), "times", F.sha2("found", 256).alias("secret_sha256"), "score")
 
 
