@@ -26,7 +26,10 @@ from logfit.session import cut_lineage
 SAMPLE = 20_000
 #: Stems that a model holds at most.
 STEMS = 5_000
-STEM_LETTERS = (4, 5, 6)
+#: Letters of the shortest stem; longer ones go up to the whole word.
+STEM_LETTERS = 4
+#: How often a text has to use a stem: some words only insult where they are repeated.
+USES = (1, 2, 3)
 LEAST_TEXTS = 3
 PURITY = 0.9
 
@@ -72,12 +75,18 @@ def clause_weight(words: list[str], stems: dict[str, float]) -> float:
 
 
 def stems_of(word: str) -> list[str]:
-    """A word's beginnings of 4, 5 and 6 letters; a short word is its own stem."""
-    return [word[:n] for n in STEM_LETTERS if n <= len(word)] or [word]
+    """A word's beginnings of 4 letters and more, up to the word itself; a short word is its own stem."""
+    return [word[:n] for n in range(STEM_LETTERS, len(word) + 1)] or [word]
+
+
+def used_stems(words: list[str]) -> dict[str, list[str]]:
+    """The stems of a text's words, each with its marks: a plus for every further use that counts."""
+    count = Counter(stem for word in words for stem in stems_of(word))
+    return {stem: [stem + "+" * (uses - 1) for uses in USES if uses <= n] for stem, n in count.items()}
 
 
 class ToxicityModel:
-    """Weights of insulting stems, and the line from a text's weight to the log-odds of its being toxic."""
+    """Weights of insulting stems (marked as in ``used_stems``), and the line from a text's weight to the log-odds of its being toxic."""
 
     def __init__(self, stems: dict[str, float], slope: float = 1.0, offset: float = -3.0):
         self.stems, self.slope, self.offset = stems, slope, offset
@@ -87,7 +96,10 @@ class ToxicityModel:
         text = (text or "").lower()
         if not any(True for _ in _finder(tuple(self.stems)).iter(text)):
             return 0.0
-        return max(clause_weight(_WORD.findall(clause), self.stems) for clause in _CLAUSE.split(text))
+        clauses = [_WORD.findall(clause) for clause in _CLAUSE.split(text)]
+        used = used_stems([word for clause in clauses for word in clause])
+        stems = {stem: max(self.stems.get(mark, 0.0) for mark in marks) for stem, marks in used.items()}
+        return max(clause_weight(clause, stems) for clause in clauses)
 
 
 @lru_cache(maxsize=2)
@@ -95,7 +107,7 @@ def _finder(stems: tuple[str, ...]) -> ahocorasick.Automaton:
     """Finds whether a text holds any stem or threat at all, which most texts do not."""
     finder = ahocorasick.Automaton()
     for word in (*stems, *THREAT.split()):
-        finder.add_word(word, True)
+        finder.add_word(word.rstrip("+"), True)
     finder.make_automaton()
     return finder
 
@@ -117,7 +129,7 @@ def _choose_stems(candidates: dict[str, float], texts: list[list[str]]) -> dict[
     """
     chosen, open_ = {}, [set(stems) for stems in texts]
     while count := Counter(stem for stems in open_ for stem in stems):
-        stem = max(count, key=lambda s: (count[s], len(s), s))
+        stem = max(count, key=lambda s: (count[s], -s.count("+"), len(s), s))
         if count[stem] < LEAST_TEXTS:
             break
         chosen[stem] = candidates[stem]
@@ -138,7 +150,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 
     def stems(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            own = [sorted({s for w in set(_WORD.findall(text.lower())) for s in stems_of(w)}) for text in batch["text"]]
+            own = [[m for marks in used_stems(_WORD.findall(text.lower())).values() for m in marks] for text in batch["text"]]
             yield pd.DataFrame({"id": batch["id"], "toxic": batch["toxic"], "stems": own})
 
     kind = texts.schema["id"].dataType.simpleString()
