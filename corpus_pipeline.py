@@ -17,10 +17,19 @@ from logfit.llm.string_tiling import benchmark_tiles
 from logfit.llm.tokenizers import tokenizer_file
 from logfit.session import cut_lineage, read_table
 
+#: A document stays if one language holds this share of its n-grams.  Random letters reach 0.06, three words of a clean text 0.25.
+KNOWN_SHARE = 0.1
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without text or letters, whose language can't be told."""
-    identified = identify_languages(docs, learn_languages(docs))
+    """Drop documents without letters and those in none of the corpus's languages.
+
+    If no document names its language, all with letters stay.
+    """
+    model = learn_languages(docs)
+    if not model.langs:
+        return docs.where(docs["text"].rlike(r"\p{L}"))
+    identified = identify_languages(docs, model, least_share=KNOWN_SHARE)
     return identified.where(F.col("lang_pred") != UNDECIDED).select(*docs.columns)
 
 

@@ -122,12 +122,13 @@ def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
     return LanguageFilter(sorted(own), [own[lang] for lang in sorted(own)])
 
 
-def identify_languages(docs: DataFrame, model: LanguageFilter, text_col: str = "text") -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageFilter, text_col: str = "text", least_share: float = 0.0) -> DataFrame:
     """Add ``lang_pred`` and ``score`` to every row; columns of these names are replaced.
 
     The score is the best language's part of all languages' corrected shares.  A null text, one
-    without a letter and any text under an empty model is ``und`` with score 0.  Ties go to
-    the language that comes first in the alphabet.
+    without a letter and any text under an empty model is ``und`` with score 0, and so is a text of whose
+    n-grams every language holds less than ``least_share``.  Ties go to the language that comes first in
+    the alphabet.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -139,7 +140,7 @@ def identify_languages(docs: DataFrame, model: LanguageFilter, text_col: str = "
             for at, run in slices(texts.tolist()) if model.langs else ():
                 shares, letters = model.shares(run)
                 best, own = shares.argmax(1), shares.max(1)
-                there = np.flatnonzero(letters > 0)
+                there = np.flatnonzero((letters > 0) & (own >= least_share))
                 lang[at + there] = np.array(model.langs, object)[best[there]]
                 score[at + there] = (own / np.maximum(shares.sum(1), 1e-9))[there]
             yield pd.DataFrame({"lang": lang, "score": score})
