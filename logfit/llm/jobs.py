@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logfit.llm.byte_pairs import encode_documents
+from logfit.llm.exact_duplicates import exact_duplicates
+from logfit.llm.filter_audit import audit_filters, document_failures
 from logfit.llm.histogram_sort import shard_documents
 from logfit.llm.language_bitmask import identify_languages, learn_languages
 from logfit.llm.near_duplicates import near_duplicate_classes
@@ -16,7 +20,8 @@ from logfit.llm.suffix_tree import score_texts
 from logfit.llm.token_files import read_token_files, write_token_files
 from logfit.llm.tokenizers import tokenizer_file
 from logfit.llm.toxicity_grammar import learn_toxicity, score_toxicity
-from logfit.session import read_table, shared_scratch
+from logfit.llm.vector_codes import encode_vectors, learn_codebooks, usable_vectors
+from logfit.session import cut_lineage, read_table, shared_scratch
 
 
 def key_fold(key: Column, folds: int) -> Column:
@@ -97,3 +102,34 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "size", F.coalesce(F.crc32("text"), F.lit(0).cast("long")).alias("text_crc32"), F.lit("bytes").alias("law"),
         "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each source in each of their 120 orders, and how much of it was good or toxic."""
+    failures = document_failures(read_table(spark, data_dir, "documents"), part_col="source")
+    labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic")
+    )
+    filters = {"A": "short", "B": "repetitive", "C": "capitals", "D": "symbols", "E": "copy"}
+    return audit_filters(
+        failures.join(labels, "doc_id", "left"), {letter: F.col(name) for letter, name in filters.items()}, F.col("part"),
+        {"good": F.col("good"), "toxic": F.col("toxic")},
+    )
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 16-byte code of every vector, with its error and that of all vectors with the same label."""
+    vectors = usable_vectors(read_table(spark, data_dir, "embeddings"), parts=16)
+    books = learn_codebooks(vectors)
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    codes = cut_lineage(encode_vectors(vectors, books).select("vec_id", "label", F.lower(F.hex("code")).alias("code"), "error"), "vector-codes")
+    by_label = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return codes.join(by_label, codes["label"].eqNullSafe(by_label["of"])).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document stays of those that hold the same text, white space aside."""
+    found = exact_duplicates(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
