@@ -29,10 +29,14 @@ def raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "bike_hours").dropDuplicates(["instant"])
 
 
+def typed_cells(raw: DataFrame) -> DataFrame:
+    """The record number as text and the modelling columns as doubles (bad cells null)."""
+    return raw.select(F.col("instant").cast("string"), *[strict_double(F.col(c)).alias(c) for c in FEATURES + [LABEL]])
+
+
 def bike_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Modelling columns cast to double (bad cells null), with a completeness flag."""
-    casts = {c: strict_double(F.col(c)).alias(c) for c in FEATURES + [LABEL]}
-    typed = raw_records(spark, data_dir).select(F.col("instant").cast("string"), *casts.values())
+    typed = typed_cells(raw_records(spark, data_dir))
     numeric = FEATURES + [LABEL]
     complete = F.lit(True)
     for c in numeric:

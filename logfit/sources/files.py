@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:
@@ -19,20 +20,31 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+def _csv(spark: SparkSession, line_sep: str | None, **options) -> DataFrameReader:
+    """A reader for quoted cells that may hold commas, line breaks and doubled quotes; an empty cell is null.
+
+    ``line_sep`` ends a record; by default it is what ends the first line.  If that is CR LF, a CR LF
+    within a cell is read as LF.  A file is read by one task, since
+    a line break may lie within a cell; many files are read side by side.
+    """
+    reader = spark.read.options(quote='"', escape='"', multiLine=True, **options)
+    return reader.option("lineSep", line_sep) if line_sep else reader
+
+
+def read_csv_inferred(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
     """CSV with a header and inferred column types (costs one extra pass over the file)."""
-    return spark.read.csv(path, header=True, inferSchema=True)
+    return _csv(spark, line_sep, header=True, inferSchema=True).csv(path)
 
 
-def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_strings(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
     """CSV with a header; every column stays a string."""
-    return spark.read.csv(path, header=True, inferSchema=False)
+    return _csv(spark, line_sep, header=True).csv(path)
 
 
-def read_csv_named(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+def read_csv_named(spark: SparkSession, path: str, names: Sequence[str], line_sep: str | None = None) -> DataFrame:
     """Headerless CSV whose columns are named, in order, by ``names``; all strings."""
-    schema = ", ".join(f"`{n}` string" for n in names)
-    return spark.read.csv(path, header=False, schema=schema)
+    schema = StructType([StructField(name, StringType()) for name in names])
+    return _csv(spark, line_sep, header=False).schema(schema).csv(path)
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
