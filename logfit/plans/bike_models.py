@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from logfit.functions.hashing import split_label
 from logfit.functions.numbers import strict_double
 from logfit.operators import features, models
+from logfit.operators.glm import fit_damped
 from logfit.operators.vectors import assemble, to_array, to_vector
 from logfit.plans.bike_prep import (
     CATEGORICAL,
@@ -39,6 +40,8 @@ GLM_PAIRS = [
     ("gamma", "log", 0.0, 0.0),
     ("tweedie", None, 1.5, 0.0),
 ]
+# Pairs whose link does not keep the means positive by itself.
+DAMPED_PAIRS = [("gaussian", "inverse"), ("poisson", "identity"), ("gamma", "inverse"), ("gamma", "identity")]
 
 
 def _split(df: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -122,6 +125,21 @@ def bike_glm_families(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "family string, link string, test_rmse double, train_deviance double")
 
 
+def bike_glm_other_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As ``bike_glm_families`` for the family/link pairs that need shortened steps; ``gain`` near 0 shows that a fit is at its optimum."""
+    train, test = _split(raw_design(spark, data_dir))
+    train = models.training_cache(train)
+    rows = []
+    try:
+        for family, link in DAMPED_PAIRS:
+            tr, te = (train.where("label > 0"), test.where("label > 0")) if family == "gamma" else (train, test)
+            m = fit_damped(tr, family, link, lam=GLM_STRENGTH)
+            rows.append((family, link, models.rmse(m.transform(te)), models.deviance(m.transform(tr), family), m.steps, m.gain))
+    finally:
+        train.unpersist()
+    return spark.createDataFrame(rows, "family string, link string, test_rmse double, train_deviance double, steps int, gain double")
+
+
 def casual_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features, the share of casual riders as label, all riders as ``riders``, and the split."""
     cells = [strict_double(F.col(c)).alias(c) for c in [*FEATURES, "casual", "registered"]]
