@@ -1,17 +1,8 @@
 """Split each key's events into visits separated by more than a gap of silence.
 
-A plain ``Window.partitionBy(host).orderBy(ts)`` puts all of one host's lines in one task;
-a proxy that writes a third of the log would then be a single straggler.  Here events are
-first cut into (key, time bucket) pieces that sort independently:
-
-1. inside each piece (``bucket_seconds`` of one key, 15 minutes by default), a new *segment* starts at the first event and after every gap
-   larger than ``gap_seconds``;
-2. the segment table (one row per segment, far smaller than the events) is ordered per key
-   and a segment starts a real visit when it is more than the gap after the previous
-   segment's end - this stitches visits that cross a bucket edge;
-3. events are reduced once to (piece, segment, path) rows; segment totals, visits and
-   distinct paths per visit are all derived from that table, and distinct paths are
-   counted from (visit, path) pairs so no visit's path set is collected in one place.
+A silence longer than the gap can't lie within a stretch of half a gap, so events are first added up by key,
+stretch and item.  Only the stretches, far fewer than the events, are put in order for each key, and a proxy that
+writes a third of the log is not a single straggler.
 """
 
 from __future__ import annotations
@@ -27,7 +18,6 @@ def sessionize(
     key: str = "host",
     ts: str = "ts",
     gap_seconds: int = 1800,
-    bucket_seconds: int = 900,
     item: str = "path",
     amount: str = "bytes",
 ) -> DataFrame:
@@ -37,48 +27,32 @@ def sessionize(
     value as stored, so the session time zone never matters.
     """
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    ev = events.select(
-        F.col(key).alias("k"),
-        F.col(ts).alias("t"),
-        F.col(item).alias("item"),
-        F.col(amount).alias("amount"),
-    ).withColumn("bucket", F.floor(F.timestamp_diff("SECOND", epoch, "t") / bucket_seconds))
-    piece = Window.partitionBy("k", "bucket").orderBy("t")
-    prev = F.lag("t").over(piece)
-    new_seg = prev.isNull() | (F.timestamp_diff("SECOND", prev, "t") > gap_seconds)
-    marked = ev.withColumn("new_seg", new_seg)
-    seg_start = F.max(F.when(F.col("new_seg"), F.col("t"))).over(piece.rowsBetween(Window.unboundedPreceding, 0))
-    tagged = marked.withColumn("seg", seg_start)
-
-    # One reduction of the events, staged once: every later step reads this (segment, item)
-    # table, so the raw events are scanned, sorted and windowed a single time.
+    stretch = F.floor(F.timestamp_diff("SECOND", epoch, F.col(ts)) / (gap_seconds / 2))
+    # saved once: both the visits and their distinct items are made from this table
     per_item = cut_lineage(
-        tagged.groupBy("k", "bucket", "seg", "item").agg(
-            F.max("t").alias("last"), F.count("*").alias("n"), F.sum("amount").alias("amount")
+        events.groupBy(F.col(key).alias("k"), stretch.alias("stretch"), F.col(item).alias("item")).agg(
+            F.min(ts).alias("first"), F.max(ts).alias("last"), F.count("*").alias("n"), F.sum(amount).alias("amount")
         ),
         "visit-pieces",
     )
-    segments = per_item.groupBy("k", "bucket", "seg").agg(
-        F.max("last").alias("seg_end"),
-        F.sum("n").alias("n"),
-        F.sum("amount").alias("amount"),
+    stretches = per_item.groupBy("k", "stretch").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n"), F.sum("amount").alias("amount")
     )
-    by_key = Window.partitionBy("k").orderBy("seg", "bucket")
-    prev_end = F.lag("seg_end").over(by_key)
-    starts_visit = prev_end.isNull() | (F.timestamp_diff("SECOND", prev_end, "seg") > gap_seconds)
-    visit_start = F.max(F.when(F.col("starts"), F.col("seg"))).over(by_key.rowsBetween(Window.unboundedPreceding, 0))
-    mapped = segments.withColumn("starts", starts_visit).withColumn("start", visit_start)
+    by_key = Window.partitionBy("k").orderBy("stretch")
+    before = F.lag("last").over(by_key)
+    starts_visit = before.isNull() | (F.timestamp_diff("SECOND", before, F.col("first")) > gap_seconds)
+    visit_start = F.max(F.when(F.col("starts"), F.col("first"))).over(by_key.rowsBetween(Window.unboundedPreceding, 0))
+    mapped = stretches.withColumn("starts", starts_visit).withColumn("start", visit_start)
 
     visits = mapped.groupBy("k", "start").agg(
-        F.max("seg_end").alias("end"),
+        F.max("last").alias("end"),
         F.sum("n").alias("requests"),
         F.coalesce(F.sum("amount"), F.lit(0)).cast("bigint").alias("bytes"),
     )
-    seg_to_visit = mapped.select("k", "bucket", "seg", "start")
     items = (
         per_item.where(F.col("item").isNotNull())
-        .select("k", "bucket", "seg", "item")
-        .join(seg_to_visit, ["k", "bucket", "seg"])
+        .select("k", "stretch", "item")
+        .join(mapped.select("k", "stretch", "start"), ["k", "stretch"])
         .groupBy("k", "start")
         .agg(F.count_distinct("item").alias("distinct_items"))
     )

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logfit.functions.logparse import strip_line_end, with_parsed_fields
+from logfit.session import cut_lineage
 
 
 def parse_log(lines: DataFrame) -> DataFrame:
@@ -280,7 +281,7 @@ def file_quality(parsed: DataFrame, block_lines: int = 100_000) -> DataFrame:
       task.
     * late: a valid line whose written day differs from the file's date.
     """
-    base = parsed.select(
+    base = cut_lineage(parsed.select(
         "file",
         "line_no",
         "valid",
@@ -290,7 +291,7 @@ def file_quality(parsed: DataFrame, block_lines: int = 100_000) -> DataFrame:
         (strip_line_end(F.col("line")) == "").alias("is_empty"),
         file_date(F.col("file")).alias("fdate"),
         F.floor((F.col("line_no") - 1) / block_lines).alias("block"),
-    )
+    ), "line-facts")  # saved once, so that the lines are parsed once
 
     # repeated lines
     per_file = base.groupBy("digest", "file", "fdate").agg(F.count("*").alias("n"))

@@ -41,10 +41,11 @@ def valid_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse every line, write valid rows by day and bad lines to quarantine, read both back.
 
-    ``out_dir`` keeps the result; a later run with the same folder replaces it.
+    ``out_dir`` keeps the result, with the numbers of valid and invalid lines in its folder ``totals``; a later run
+    with the same folder replaces it.
     """
     out_dir = out_dir or shared_scratch(spark, "log-ingest")
-    ingest.write_parsed(ingest.parse_lines(access_lines(spark, data_dir)), out_dir)
+    ingest.write_parsed(ingest.parse_lines(access_lines(spark.newSession(), data_dir)), out_dir)
     return ingest.read_ingested(spark, out_dir)
 
 
