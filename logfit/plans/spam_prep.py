@@ -151,10 +151,13 @@ def spam_row_matrix_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectors.row_matrix_stats(vectors.assemble(df, names[:-1]), "features")
 
 
-def spam_split_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the 70/30 split once as two Parquet folders and read both halves back."""
+def spam_split_to_parquet(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save the 70/30 split once as two Parquet folders and read both halves back.
+
+    ``out_dir`` keeps the halves; a later run with the same folder replaces them.
+    """
     df, feats = prepared(spark, data_dir)
-    out = shared_scratch(spark, "spam-split")
+    out = out_dir or shared_scratch(spark, "spam-split")
     cols = [LABEL, *feats]
     for part in ("train", "test"):
         df.where(F.col("split") == part).select(*cols).write.mode("overwrite").parquet(f"{out}/{part}")

@@ -16,6 +16,7 @@ from logfit.operators import models
 from logfit.operators.vectors import to_array
 from logfit.plans.text_prep import NUM_FEATURES, distinct_samples
 from logfit.session import shared_scratch
+from logfit.sources.model_store import load_model, save_model
 
 STRENGTH = 0.001
 ITERATIONS = 10
@@ -56,12 +57,20 @@ def text_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.withColumn("prediction", (F.col("probability") >= 0.5).cast("double"))
 
 
-def text_model_persist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the fitted pipeline, reload it without refitting, and score with both copies."""
+def save_text_classifier(spark: SparkSession, data_dir: str, model_dir: str) -> tuple[PipelineModel, DataFrame]:
+    """Fit the classifier and save it as the latest one of ``model_dir``; returns it with the texts to score."""
     model, new = fit_text_classifier(spark, data_dir)
-    path = shared_scratch(spark, "text-model")
-    model.write().overwrite().save(path)
-    loaded = PipelineModel.load(path)
+    save_model(model, spark, model_dir)
+    return model, new
+
+
+def text_model_persist(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Save the fitted pipeline, reload it without refitting, and score with both copies.
+
+    ``model_dir`` keeps the model for later jobs; a later run with the same folder replaces it.
+    """
+    model_dir = model_dir or shared_scratch(spark, "text-model")
+    model, new = save_text_classifier(spark, data_dir, model_dir)
     before = score(model, new, "probability_saved")
-    after = score(loaded, new, "probability_loaded")
+    after = score(load_model(spark, model_dir), new, "probability_loaded")
     return before.join(after, "doc_id")
