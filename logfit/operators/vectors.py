@@ -1,9 +1,7 @@
 """Vectors and matrices as columns: dense, sparse, entry lists and row matrices.
 
 Sparse vectors are kept as plain ``(size, indices, values)`` columns where SQL must see
-them, and as MLlib ``VectorUDT`` where models consume them.  Reading a sparse MLlib
-vector's parts uses its JSON form (``to_json`` serialises the vector's own struct), which
-stays in the JVM and never densifies a 262,144-wide hashed vector.
+them, and as MLlib ``VectorUDT`` where models consume them.
 """
 
 from __future__ import annotations
@@ -16,8 +14,6 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-VECTOR_STRUCT = "struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
-
 
 def feature_array(cols: Sequence[str]) -> Column:
     """The given numeric columns, in order, as one ``array<double>``."""
@@ -60,8 +56,7 @@ def vector_parts(vec: Column | str) -> Column:
     For a sparse vector ``indices``/``values`` hold only the stored entries; for a dense
     one ``indices`` is null and ``values`` holds every entry.
     """
-    v = F.col(vec) if isinstance(vec, str) else vec
-    return F.from_json(F.to_json(F.struct(v.alias("v"))), f"struct<v:{VECTOR_STRUCT}>")["v"]
+    return F.unwrap_udt(vec)
 
 
 def matrix_from_entries(entries: DataFrame, rows: DataFrame, n_cols: int) -> DataFrame:

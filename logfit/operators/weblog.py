@@ -346,3 +346,16 @@ def outages(valid: DataFrame, seconds: int = 3600) -> DataFrame:
     gaps = pieces.select(before.alias("last_request"), F.col("first").alias("next_request"))
     gaps = gaps.withColumn("seconds", F.timestamp_diff("SECOND", F.col("last_request"), F.col("next_request")))
     return gaps.where(F.col("seconds") >= seconds)
+
+
+def weekly_retention(valid: DataFrame) -> DataFrame:
+    """Of the hosts that first appear in a week, how many return in each later week of the log (weeks are named by their Monday)."""
+    weeks = valid.select("host", F.date_trunc("week", "day").cast("date").alias("week")).distinct()
+    firsts = weeks.groupBy("host").agg(F.min("week").alias("cohort"))
+    # from here on, a row per pair of weeks at most
+    counted = cut_lineage(weeks.join(firsts, "host").groupBy("cohort", "week").agg(F.count("*").alias("returned")), "returns")
+    last = counted.agg(F.max("week")).first()[0]
+    cohorts = counted.where("cohort = week").select("cohort", F.col("returned").alias("newcomers"))
+    later = cohorts.withColumn("week", F.explode(F.sequence("cohort", F.lit(last).cast("date"), F.expr("interval 7 days"))))
+    later = later.join(counted.select("week").distinct(), "week", "left_semi").join(counted, ["cohort", "week"], "left").fillna(0, ["returned"])
+    return later.select("cohort", "week", "newcomers", "returned", (F.col("returned") / F.col("newcomers")).alias("share"))

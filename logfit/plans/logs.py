@@ -148,3 +148,8 @@ def log_approx_top_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every time without a request for an hour or longer."""
     return weblog.outages(valid_log(spark, data_dir))
+
+
+def log_weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether visitors come back: hosts by the week of their first request, and how many return in each later week."""
+    return weblog.weekly_retention(valid_log(spark, data_dir))

@@ -199,3 +199,14 @@ SELECT file, CAST(count(*) AS BIGINT) AS lines, CAST(count_if(NOT valid) AS BIGI
        CAST(count_if(valid AND day <> fdate) AS BIGINT) AS late
 FROM flagged GROUP BY file
 """)
+
+LOG_WEEKLY_RETENTION_SQL = f"""
+WITH {PARSED_LOG_CTE},
+seen AS (SELECT DISTINCT host, CAST(date_trunc('week', day) AS DATE) AS week FROM valid),
+firsts AS (SELECT host, min(week) AS cohort FROM seen GROUP BY host),
+weeks AS (SELECT DISTINCT week FROM seen)
+SELECT f.cohort, w.week, count(DISTINCT f.host) AS newcomers, count(DISTINCT s.host) AS returned,
+    count(DISTINCT s.host) / count(DISTINCT f.host) AS share
+FROM firsts f JOIN weeks w ON w.week >= f.cohort LEFT JOIN seen s ON s.host = f.host AND s.week = w.week
+GROUP BY f.cohort, w.week
+"""

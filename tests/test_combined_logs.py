@@ -67,3 +67,49 @@ def test_visit_sources_equal_plain_visits(spark, sf001):
         own[3] += requests == 1
     found = {r["source"]: tuple(r)[1:] for r in combined_logs.log_visit_sources(spark, sf001).collect()}
     assert found == {k: (a, len(b), c, d) for k, (a, b, c, d) in want.items()}
+
+
+def test_page_flow_equals_plain_moves(spark, sf001):
+    people, moves = defaultdict(list), defaultdict(int)
+    raw = {(r["file"], r["line_no"]): r["line"].rstrip(" \r") for r in spark.read.parquet(os.path.join(sf001, "combined_lines.parquet")).collect()}
+    for r in combined_logs.visitor_lines(spark, sf001).drop("line").collect():
+        if r["kind"] != "crawler":
+            people[r["host"], r["agent"]].append((r["ts"], r["file"], r["line_no"], r["status"], r["path"]))
+    for seen in people.values():
+        last, page, known = None, None, set()
+        for ts, file, line_no, status, path in sorted(seen, key=lambda x: x[:3]):
+            if last is not None and (ts - last).total_seconds() > 1800:
+                if page is not None:
+                    moves[page, None] += 1
+                page, known = None, set()
+            last = ts
+            own = path and path.split("?")[0]
+            if raw[file, line_no] in known or status not in (200, 304) or own is None or own.lower().endswith((".gif", ".jpg", ".jpeg", ".png")):
+                continue
+            known.add(raw[file, line_no])
+            moves[page, own] += 1
+            page = own
+        if page is not None:
+            moves[page, None] += 1
+    total = defaultdict(int)
+    for (page, _), n in moves.items():
+        total[page] += n
+    found = {(r["page"], r["next_page"]): (r["moves"], r["share"]) for r in combined_logs.log_page_flow(spark, sf001).collect()}
+    assert found == {k: (n, n / total[k[0]]) for k, n in moves.items()}
+    assert sum(n for (page, _), (n, _) in found.items() if page is None) == sum(n for (_, page), (n, _) in found.items() if page is None)
+
+
+def test_broken_links_equal_plain_lists(spark, sf001):
+    lines = combined_logs.valid_combined(spark, sf001)
+    broken, answered = defaultdict(list), {}
+    for r in lines.withColumn("site", combined_logs.site(lines["referrer"])).collect():
+        if r["status"] == 404 and r["path"] is not None and r["site"] is not None:
+            broken[r["referrer"], r["path"]].append(r)
+        if 200 <= r["status"] < 400:
+            answered[r["path"]] = max(r["ts"], answered.get(r["path"], r["ts"]))
+    want = {}
+    for (referrer, path), own in broken.items():
+        last = max(r["ts"] for r in own)
+        want[referrer, path] = (own[0]["site"], len(own), len({r["host"] for r in own}), last, path in answered and answered[path] > last)
+    found = {(r["referrer"], r["path"]): tuple(r)[2:] for r in combined_logs.log_broken_links(spark, sf001).collect()}
+    assert want and found == want and {w[-1] for w in want.values()} == {True, False}
