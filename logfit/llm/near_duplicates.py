@@ -32,6 +32,8 @@ TAIL, TAIL_AGREES = 8, 4
 NEIGHBOURS = 3
 #: Shingles in a block of a large bucket; a task compares two blocks at a time.
 BLOCK_SHINGLES = 1 << 18
+#: Bits of the filter that picks the texts with candidates; beyond some ten million of them it lets more and more others through.
+FILTER_BITS = 1 << 26
 
 _ELEMENT = np.uint64((1 << 44) - 1)
 
@@ -175,6 +177,24 @@ def _remaining_links(members: DataFrame, classes: DataFrame, sets: DataFrame, si
     return rows.join(sets, "id").groupBy("key", "low", "high").applyInPandas(compare, "a long, b long")
 
 
+def _may_hold(ids: DataFrame, column: Column) -> Column:
+    """Whether ``column`` may be one of ``ids``: true for all of them and for few others, by a Bloom filter of fixed size."""
+    slots = [F.pmod(F.xxhash64("id", F.lit(i)), F.lit(FILTER_BITS)) for i in range(2)]
+    bits = ids.select(F.explode(F.array(*slots)).alias("slot")).groupBy(F.shiftright("slot", 3).cast("int").alias("byte")).agg(
+        F.expr("bit_or(shiftleft(1, cast(slot % 8 as int)))").alias("bits")
+    )
+    held = np.zeros(FILTER_BITS // 8, np.uint8)
+    found = bits.toPandas()  # a row per byte of the filter at most
+    held[found["byte"]] = found["bits"]
+    held = ids.sparkSession.sparkContext.broadcast(held)
+
+    @F.pandas_udf("boolean")
+    def may_hold(first: pd.Series, second: pd.Series) -> pd.Series:
+        return pd.Series(np.logical_and(*(held.value[s >> 3] >> (s & 7) & 1 == 1 for s in (first.to_numpy(), second.to_numpy()))))
+
+    return may_hold(*(F.pmod(F.xxhash64(column, F.lit(i)), F.lit(FILTER_BITS)) for i in range(2)))
+
+
 def near_duplicate_links(texts: DataFrame, sketches: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Pairs (a, b) that connect all texts (id, text) which similar candidates connect.
 
@@ -192,8 +212,9 @@ def near_duplicate_links(texts: DataFrame, sketches: DataFrame, similarity: floa
     to_centre = members.join(centre, "key").where("id <> centre").select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b"))
     pairs = cut_lineage(dealt.mapInPandas(_neighbours, "a long, b long").union(to_centre).distinct(), "pairs")
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = cut_lineage(texts.join(ids, "id", "left_semi").mapInPandas(_shingle_sets, "id long, shingles binary"), "shingles")
+    ids = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "candidates")
+    candidates = texts.where(_may_hold(ids, F.col("id")))  # so that the join doesn't move all texts
+    sets = cut_lineage(candidates.join(ids, "id", "left_semi").mapInPandas(_shingle_sets, "id long, shingles binary"), "shingles")
     both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
     classes = cut_lineage(components(both.where(_jaccard("left", "right") >= similarity)), "classes")
     return classes.select(F.col("class_id").alias("a"), F.col("id").alias("b")).union(_remaining_links(members, classes, sets, similarity))
