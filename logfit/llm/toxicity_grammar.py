@@ -26,8 +26,8 @@ from logfit.session import cut_lineage
 SAMPLE = 20_000
 #: Stems that a model holds at most.
 STEMS = 5_000
-#: Letters of the shortest stem; longer ones go up to the whole word.
-STEM_LETTERS = 4
+#: Letters of the shortest and of the longest stem.  Words that agree in the latter count as the same, however they go on.
+STEM_LETTERS, LONGEST_STEM = 4, 40
 #: How often a text has to use a stem: some words only insult where they are repeated.
 USES = (1, 2, 3)
 LEAST_TEXTS = 3
@@ -75,8 +75,8 @@ def clause_weight(words: list[str], stems: dict[str, float]) -> float:
 
 
 def stems_of(word: str) -> list[str]:
-    """A word's beginnings of 4 letters and more, up to the word itself; a short word is its own stem."""
-    return [word[:n] for n in range(STEM_LETTERS, len(word) + 1)] or [word]
+    """A word's beginnings of ``STEM_LETTERS`` to ``LONGEST_STEM`` letters; a short word is its own stem."""
+    return [word[:n] for n in range(STEM_LETTERS, min(len(word), LONGEST_STEM) + 1)] or [word]
 
 
 def used_stems(words: list[str]) -> dict[str, list[str]]:
