@@ -11,7 +11,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,64}[0-9])[A-Za-z0-9+/_-]{16,}+={0,2}"
@@ -82,12 +82,6 @@ def train_forest(findings: DataFrame) -> PipelineModel:
     return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(rows)
 
 
-def candidates(text: Column) -> Column:
-    """The different candidates of a text."""
-    found = F.array_distinct(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)))
-    return F.filter(found, lambda x: x.rlike("[A-Za-z]"))
-
-
 def naming_words(before: Column) -> Column:
     """The end of the text before a candidate if it says what the candidate is, otherwise an empty text."""
     return F.regexp_replace(F.regexp_extract(F.right(before, F.lit(CONTEXT)), f"{ASSIGNS}|{HARMLESS}", 0), r"\W+$", "")
@@ -104,17 +98,21 @@ def find_secrets(
     """
     path = docs[path_col].cast("string") if path_col else F.lit(None).cast("string")
     rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"), path.alias("path"), F.monotonically_increasing_id().alias("row"))
-    found = rows.select("row", "id", "path", "text", F.explode(candidates(F.col("text"))).alias("found"))
-    parts = F.split("text", F.concat(F.lit(r"\Q"), "found", F.lit(r"\E")))  # the text between the occurrences
-    place = found.select(
-        "row", "id", "path", "found", (F.length(parts[0]) + 1).alias("position"), (F.size(parts) - 1).alias("times"),
-        F.explode(F.array_distinct(F.transform(F.slice(parts, 1, F.size(parts) - 1), naming_words))).alias("before"),
-    )
+    # each text is read twice, however many candidates it holds: for them and for what stands between them
+    matches = F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))
+    between = F.transform(F.split("text", CANDIDATE), lambda x: F.struct(F.length(x).alias("gap"), naming_words(x).alias("before")))
+    found = rows.select("row", "id", "path", matches.alias("found"), between.alias("between")).where(F.size("found") > 0)
+    pairs = F.arrays_zip("found", F.slice("between", 1, F.size("found")).alias("between"))
+    found = found.select("row", "id", "path", F.posexplode(pairs).alias("at", "pair")).select("row", "id", "path", "at", "pair.found", "pair.between.*")
+    so_far = F.sum(F.col("gap") + F.length("found")).over(Window.partitionBy("row").orderBy("at"))
+    found = found.withColumn("position", so_far - F.length("found") + 1).where(F.col("found").rlike("[A-Za-z]"))
+    place = found.groupBy("row", "id", "path", "found", "before").agg(F.min("position").alias("position"), F.count("*").alias("times"))
     judged = forest.transform(place.select("*", *features(F.col("found"), F.col("before"), F.col("path"))))
     score = vector_to_array("probability")[1]
-    secret = judged.withColumn("score", score).where(F.col("score") >= THRESHOLD)
-    best = secret.groupBy("row", "id", "found", "position", "times").agg(F.max("score").alias("score"))
-    return best.select(F.col("id").alias(id_col), "found", "position", "times", "score")
+    best = judged.withColumn("score", score).groupBy("row", "id", "found").agg(
+        F.min("position").cast("int").alias("position"), F.sum("times").cast("int").alias("times"), F.max("score").alias("score")
+    )
+    return best.where(F.col("score") >= THRESHOLD).select(F.col("id").alias(id_col), "found", "position", "times", "score")
 
 
 def mask_secrets(docs: DataFrame, secrets: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
