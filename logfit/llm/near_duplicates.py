@@ -213,7 +213,8 @@ def near_duplicate_links(texts: DataFrame, sketches: DataFrame, similarity: floa
     pairs = cut_lineage(dealt.mapInPandas(_neighbours, "a long, b long").union(to_centre).distinct(), "pairs")
 
     ids = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "candidates")
-    candidates = texts.where(_may_hold(ids, F.col("id")))  # so that the join doesn't move all texts
+    # filtered first, so that the join doesn't move all texts, and saved, so that no task needs two Python workers at once
+    candidates = cut_lineage(texts.where(_may_hold(ids, F.col("id"))), "candidate-texts")
     sets = cut_lineage(candidates.join(ids, "id", "left_semi").mapInPandas(_shingle_sets, "id long, shingles binary"), "shingles")
     both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
     classes = cut_lineage(components(both.where(_jaccard("left", "right") >= similarity)), "classes")
