@@ -83,16 +83,18 @@ def shard_documents(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", t
         return shard, F.pmod(F.xxhash64(key), F.lit(cells)).cast("int")
 
     shard, cell = place(F.col("key"))
-    filled = keys.groupBy(shard.alias("_shard"), cell.alias("_cell")).agg(F.count("*").alias("_rows"))
-    before = F.sum("_rows").over(Window.partitionBy("_shard").orderBy("_cell")) - F.col("_rows")
-    starts = filled.select("_shard", "_cell", before.alias("_before"))
+    filled = keys.groupBy(shard.alias("shard"), cell.alias("cell")).agg(F.count("*").alias("rows"))
+    before = F.sum("rows").over(Window.partitionBy("shard").orderBy("cell")) - F.col("rows")
+    starts = filled.select("shard", "cell", before.alias("before"))
 
     shard, cell = place(key)
-    dealt = docs.select("*", size.alias("_size"), shard.alias("_shard"), cell.alias("_cell"), F.xxhash64(key).alias("_order"))
-    number = F.row_number().over(Window.partitionBy("_shard", "_cell").orderBy("_order"))
-    slots = dealt.withColumn("_row", number).join(starts, ["_shard", "_cell"])
+    size_, shard_, cell_, order, row = ("_" * max(map(len, docs.columns)) + x for x in ("size", "shard", "cell", "order", "row"))  # no clashes
+    dealt = docs.select("*", size.alias(size_), shard.alias(shard_), cell.alias(cell_), F.xxhash64(key).alias(order))
+    number = F.row_number().over(Window.partitionBy(shard_, cell_).orderBy(order))
+    starts = starts.withColumnsRenamed({"shard": shard_, "cell": cell_})
+    slots = dealt.withColumn(row, number).join(starts.withColumnRenamed("before", order + "_before"), [shard_, cell_])
     own = [c for c in docs.columns if c not in ("size", "shard", "slot")]
     return slots.select(
-        *own, F.col("_size").alias("size"), F.col("_shard").alias("shard"),
-        (F.col("_before") + F.col("_row") - 1).cast("long").alias("slot"),
+        *own, F.col(size_).alias("size"), F.col(shard_).alias("shard"),
+        (F.col(order + "_before") + F.col(row) - 1).cast("long").alias("slot"),
     )
