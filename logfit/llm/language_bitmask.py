@@ -1,6 +1,6 @@
 """Language identification with bit-sliced Bloom filters over character n-grams.
 
-Each slot of the filter is one word of bits, a bit per language.  A language sets its bit in
+Each slot of the filter is a row of bits, a bit per language.  A language sets its bit in
 all slots of the n-grams that its texts are made of, so the AND of an n-gram's slots names
 every language that contains it, in a single lookup.  A text's n-grams are counted per
 language, the counts are corrected for the filter's false positives, and the highest decides.
@@ -75,31 +75,36 @@ def gram_counts(docs: DataFrame, text: Column, lang: Column) -> DataFrame:
 
 
 class LanguageFilter:
-    """Slots of language bits, and how often each language's bit answers for a foreign n-gram."""
+    """Slots of language bits, 64 languages to a layer, and how often each language answers for a foreign n-gram."""
 
     def __init__(self, langs: list[str], grams: list[np.ndarray]):
-        if len(langs) > 64:
-            raise ValueError(f"a filter holds up to 64 languages, not {len(langs)}")
-        self.langs, self.slots = langs, np.zeros(1 << SLOT_BITS + 2, np.uint64)
-        for bit, own in enumerate(grams):
+        self.langs, self.layers = langs, [np.zeros(1 << SLOT_BITS + 2, np.uint64) for _ in range(0, len(langs), 64)]
+        for lang, own in enumerate(grams):
             for slot in self._probes(own.astype(np.uint64)):
-                self.slots[slot] |= np.uint64(1 << bit)
-        filled = [np.count_nonzero(self.slots >> np.uint64(b) & np.uint64(1)) / len(self.slots) for b in range(len(langs))]
-        self.false_rate = np.array(filled) ** PROBES
+                self.layers[lang // 64][slot] |= np.uint64(1 << lang % 64)
+        # a foreign n-gram may have any hash, so the share of all hashes that a language claims is its rate of
+        # false positives, equal hashes of different n-grams included
+        every = np.arange(1 << SLOT_BITS, dtype=np.uint64)
+        self.false_rate = np.array([np.count_nonzero(held) / len(every) for held in self._held(every)])
 
     def _probes(self, gram: np.ndarray) -> Iterator[np.ndarray]:
         spread = mix(gram + np.uint64(1))
         for i in range(PROBES):
-            yield (spread >> np.uint64(i * 32) & np.uint64(len(self.slots) - 1)).astype(np.int64)
+            yield (spread >> np.uint64(i * 32) & np.uint64((1 << SLOT_BITS + 2) - 1)).astype(np.int64)
+
+    def _held(self, gram: np.ndarray) -> Iterator[np.ndarray]:
+        """For each language in turn 1 where it contains the n-gram."""
+        probes = list(self._probes(gram))
+        for layer, slots in enumerate(self.layers):
+            held = np.bitwise_and.reduce([slots[slot] for slot in probes])
+            for bit in range(min(64, len(self.langs) - 64 * layer)):
+                yield held >> np.uint64(bit) & np.uint64(1)
 
     def shares(self, run: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """For each text and language the share of n-grams that the language contains; letters per text."""
         gram, owner, letters = gram_hashes(run)
-        held = ~np.uint64(0)
-        for slot in self._probes(gram >> np.uint64(64 - SLOT_BITS)):
-            held = held & self.slots[slot]
         size = np.bincount(owner, minlength=len(run))
-        hits = [np.bincount(owner, held >> np.uint64(b) & np.uint64(1), len(run)) for b in range(len(self.langs))]
+        hits = [np.bincount(owner, held, len(run)) for held in self._held(gram >> np.uint64(64 - SLOT_BITS))]
         share = np.stack(hits, 1) / np.maximum(size, 1)[:, None]
         return np.clip((share - self.false_rate) / (1 - self.false_rate), 0, 1), letters
 
@@ -107,7 +112,7 @@ class LanguageFilter:
 def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageFilter:
     """Build the filter from all texts with a language.  Null texts and languages are left out.
 
-    Only the model reaches the driver: at most ``2 ** SLOT_BITS`` n-grams for each of 64 languages.
+    Only the model reaches the driver: at most ``2 ** SLOT_BITS`` n-grams for each language.
     """
     by_count = Window.partitionBy("lang").orderBy(F.desc("n"))
     counts = gram_counts(docs, docs[text_col], docs[lang_col])
@@ -145,6 +150,7 @@ def identify_languages(docs: DataFrame, model: LanguageFilter, text_col: str = "
                 score[at + there] = (own / np.maximum(shares.sum(1), 1e-9))[there]
             yield pd.DataFrame({"lang": lang, "score": score})
 
-    held = docs.drop("lang_pred", "score").withColumn("_language", predict(docs[text_col]))
-    return held.select("*", F.col("_language.lang").alias("lang_pred"), F.col("_language.score")).drop("_language")
+    found = "_" * max(map(len, docs.columns)) + "language"  # longer than any other name, so it clashes with none
+    held = docs.drop("lang_pred", "score").withColumn(found, predict(docs[text_col]))
+    return held.select("*", F.col(found)["lang"].alias("lang_pred"), F.col(found)["score"].alias("score")).drop(found)
 
