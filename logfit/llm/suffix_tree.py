@@ -1,4 +1,4 @@
-"""Language-model scoring with a probabilistic suffix tree over the bytes of words.
+"""Language-model scoring with a probabilistic suffix tree over the bytes of words, and whole words.
 
 A state of the tree is a run of up to ``DEPTH`` bytes with the distribution of the byte after
 it.  A longer run becomes a state only if it is frequent enough and its distribution diverges
@@ -6,7 +6,12 @@ from that of its suffix.  Every distribution is smoothed with the one of the nex
 and each byte of a text is scored in the longest state that ends right before it.
 
 Words are runs of bytes between ASCII white space, with A-Z as a-z.  The tree reads a text as its
-words with single spaces between and one end mark, so all texts share one distribution.
+words, a space after each, and one end mark, so the bytes of a word or end have one probability.
+
+A text's next word is either taken whole from the training texts' vocabulary, by its smoothed frequency,
+or spelled by the tree; ``SPELLED`` weighs the two.  The vocabulary grows with the corpus and stays a
+table; the tree is small enough for every task and knows what follows what.  New words are one entry
+of the vocabulary, so scores compare with those of word frequencies alone.
 """
 
 from __future__ import annotations
@@ -27,6 +32,8 @@ SHARE = 1e-6
 DIVERGENCE = 0.002
 #: Weight of the shorter state's distribution, in observations.
 SMOOTHING = 4.0
+#: How likely the next word is spelled by the tree and not taken from the vocabulary.
+SPELLED = 0.5
 
 BLOCK_BYTES = 16 << 20
 END_WORD = np.uint64(0x5DEECE66D)
@@ -35,7 +42,7 @@ _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 def transitions(run: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """For every byte of the texts the bytes up to it, packed with the byte itself lowest; its text."""
-    texts = [b" ".join(data.translate(_LOWER).split()) + b"\n" for data in run]
+    texts = [b" ".join([*data.translate(_LOWER).split(), b"\n"]) for data in run]
     data = np.frombuffer(b"".join(texts), np.uint8).astype(np.int64)
     length = np.array([len(x) for x in texts])
     place = np.arange(len(data)) - np.repeat(np.cumsum(length) - length, length)
@@ -86,11 +93,14 @@ class SuffixTree:
                 found = np.where(moves[at] == move, smooth[at], found)
         return found
 
-    def scores(self, run: list[bytes]) -> np.ndarray:
-        """The log10 probability of each text."""
+    def scores(self, run: list[bytes], whole: np.ndarray) -> np.ndarray:
+        """The log10 probability of each text; ``whole``: that of each word and end in turn by the vocabulary."""
         packed, owner = transitions(run)
         back, unique = pd.factorize(packed)
-        return np.bincount(owner, np.log10(self.probability(unique))[back], len(run))
+        last = np.flatnonzero(np.isin(packed & 255, (10, 32)))  # of each word or end
+        spelled = np.add.reduceat(np.log(self.probability(unique))[back], np.append(0, last[:-1] + 1))
+        token = np.logaddexp(np.log(SPELLED) + spelled, np.log(1 - SPELLED) + whole * np.log(10))
+        return np.bincount(owner[last], token / np.log(10), len(run))
 
 
 class Tally:
@@ -158,7 +168,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
 
     Returns for each row: id_col, held_out, n_tokens (words and one end), n_known (tokens that occur in
     training), train_tokens, base_score (log10 under smoothed word frequencies) and score (log10
-    under the tree).  A null text counts as empty: one end token.  Repeated rows each count and get a
+    under the model of tree and vocabulary).  A null text counts as empty: one end token.  Repeated rows each count and get a
     row.  Other columns are not read.
 
     Texts are dealt into blocks of about ``BLOCK_BYTES``.  Word counts travel as one row for each word and
@@ -196,7 +206,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
                 "n_tokens": np.diff(first) + 1,
                 "n_known": np.bincount(owner, count[word] > 0, len(run)).astype(np.int64) + int(count[end] > 0),
                 "train_tokens": n, "base_score": np.bincount(owner, log[word], len(run)) + log[end],
-                "score": shared.value.scores(run),
+                "score": shared.value.scores(run, np.insert(log[word], first[1:], log[end])),
             }))
         return pd.concat(parts)
 
