@@ -2,7 +2,8 @@
 
 Each tree halves the vectors again and again by random directions.  A query walks all trees at once:
 one priority queue holds the branches not yet taken, and the branch closest to the query goes next,
-whichever tree it belongs to.  The vectors in the leaves found are then compared exactly.
+whichever tree it belongs to.  The vectors in the leaves found are then compared exactly.  Neighbouring leaves
+are compared in one task, so a query is sent once for all of its leaves there.
 
 An added dimension gives all vectors the same length, which turns the largest inner product into the
 smallest angle.  Equal vectors are held once, with as many of their ids as a result can show.
@@ -11,6 +12,7 @@ smallest angle.  Equal vectors are held once, with as many of their ids as a res
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +31,14 @@ LEAF = 400
 VISITED = 0.2
 #: Sampled vectors whose scores show each query which candidates can still be among its nearest.
 BAR_SAMPLE = 16_384
+#: Groups of neighbouring leaves at least, and vectors and queries that meet in one task at most (leaves stay whole).
+LEAF_GROUPS = 64
+GROUP_VECTORS = 50_000
+QUERY_BLOCK = 20_000
+#: Queries that walk the trees in one task, rows made of them at a time, and scores computed at a time.
+WALKERS = 500
+PROBE_ROWS = 20_000
+SCORES = 4_000_000
 
 
 class Forest:
@@ -109,7 +119,9 @@ def nearest(
     own = usable(vectors)
     width = own.agg(F.mode(F.size("vector"))).first()[0]
     own = own.where(F.size("vector") == F.lit(width))
-    asked = usable(queries).where(F.size("vector") == F.lit(width))
+    asked = cut_lineage(usable(queries).where(F.size("vector") == F.lit(width)).distinct(), "queries")
+    n_asked = asked.count()
+    blocks = max(1, math.ceil(n_asked / QUERY_BLOCK))
 
     # k + 1 ids of equal vectors are enough for any result: one may be the query's own
     first = own.distinct().withColumn("n", F.row_number().over(Window.partitionBy("vector").orderBy("id"))).where(F.col("n") <= k + 1)
@@ -119,6 +131,8 @@ def nearest(
     sample = held.orderBy(F.xxhash64("vector")).limit(SAMPLE).select("vector").toPandas()["vector"]
     points = _unit(np.array(sample.tolist(), float).reshape(len(sample), width or 1), longest or 1.0)
     forest = Forest(points, LEAF * len(points) / max(count, 1))
+    groups = max(LEAF_GROUPS, TREES * count // GROUP_VECTORS)
+    together = math.ceil(forest.leaves / groups)
     shared = held.sparkSession.sparkContext.broadcast(forest)
     bar = held.sparkSession.sparkContext.broadcast(np.array(sample[:BAR_SAMPLE].tolist(), float).reshape(-1, points.shape[1] - 1))
 
@@ -126,39 +140,67 @@ def nearest(
         for batch in batches:
             leaves = shared.value.leaves_of(_unit(np.array(batch["vector"].tolist()), longest))
             for tree in range(TREES):
-                yield batch.assign(leaf=leaves[:, tree])
+                yield batch.assign(leaf=leaves[:, tree], near=leaves[:, tree] // together)
 
     def probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         forest, known = shared.value, bar.value
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.iloc[at : at + 500]
+            step = max(1, min(WALKERS, PROBE_ROWS // groups))
+            for at in range(0, len(batch), step):
+                part = batch.iloc[at : at + step]
                 query = np.array(part["vector"].tolist())
                 # half as many again as asked for, since some of them will stand in leaves not visited
                 scores, enough = query @ known.T, k + k // 2 + 1
                 some = scores.shape[1] > enough
                 least = np.partition(scores, -enough, axis=1)[:, -enough] - 1e-9 if some else -np.inf
                 query = np.column_stack([query / np.linalg.norm(query, axis=1)[:, None], np.zeros(len(query))]).astype(np.float32)
-                leaves = [forest.search(q, -int(-forest.leaves * VISITED // 1)) for q in query]
-                yield part.assign(least=least, leaf=leaves).explode("leaf")
+                near, leaves = [], []
+                for q in query:
+                    found = np.sort(forest.search(q, -int(-forest.leaves * VISITED // 1)))
+                    own, first = np.unique(found // together, return_index=True)
+                    near.append(own.tolist())
+                    leaves.append(np.split(found, first[1:]))
+                yield part.assign(least=least, near=near, leaves=leaves).explode(["near", "leaves"])
 
     def compare(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(asked) and len(held):
-            points = np.array(held["vector"].tolist())
-            rough = np.array(asked["vector"].tolist()) @ points.T
-            bars = asked["least"].to_numpy()
-            if len(points) > k + 1:
-                bars = np.maximum(bars, np.partition(rough, -k - 1, axis=1)[:, -k - 1] - 1e-9)
-            row, column = np.nonzero(rough >= bars[:, None])
-            for query, vector, near in zip(asked["id"], asked["vector"], np.split(column, np.searchsorted(row, np.arange(1, len(asked)))), strict=True):
-                score = (points[near] * vector).sum(1)  # summed in one order, so that equal pairs get equal scores
-                found += [(query, int(x), s) for i, s in zip(near, score, strict=True) for x in held["ids"].iat[i] if x != query]
-        return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
-
-    leaves = held.mapInPandas(index, "vector array<double>, ids array<long>, leaf int")
-    probes = asked.distinct().mapInPandas(probe, "id long, vector array<double>, least double, leaf int")
-    found = probes.groupBy("leaf").cogroup(leaves.groupBy("leaf")).applyInPandas(compare, "query_id long, vec_id long, score double")
+        if asked.empty or held.empty:
+            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        held = held.sort_values("leaf")
+        queries, points = np.array(asked["vector"].tolist()), np.array(held["vector"].tolist())
+        bars = asked["least"].to_numpy().copy()
+        visited = np.concatenate(asked["leaves"].to_numpy())
+        visitor = np.repeat(np.arange(len(asked)), asked["leaves"].str.len())[np.argsort(visited, kind="stable")]
+        visited.sort()
+        rows, columns = [], []
+        leaves, first = np.unique(held["leaf"].to_numpy(), return_index=True)
+        for leaf, start, end in zip(leaves, first, [*first[1:], len(held)], strict=True):
+            here = visitor[slice(*np.searchsorted(visited, [leaf, leaf + 1]))]
+            step = max(1, SCORES // (end - start))
+            for some in (here[at : at + step] for at in range(0, len(here), step)):
+                rough = queries[some] @ points[start:end].T
+                if end - start > k + 1:
+                    bars[some] = np.maximum(bars[some], np.partition(rough, -k - 1, axis=1)[:, -k - 1] - 1e-9)
+                row, column = np.nonzero(rough >= bars[some][:, None])
+                rows.append(some[row])
+                columns.append(column + start)
+        row, column = np.concatenate([np.empty(0, int), *rows]), np.concatenate([np.empty(0, int), *columns])
+        step = max(1, SCORES // points.shape[1])
+        # summed in one order, so that equal pairs get equal scores
+        parts = [(points[column[at : at + step]] * queries[row[at : at + step]]).sum(1) for at in range(0, len(row), step)]
+        found = pd.DataFrame({"query_id": asked["id"].to_numpy()[row], "vec_id": held["ids"].to_numpy()[column], "score": np.concatenate([np.empty(0), *parts])})
+        found = found.explode("vec_id").astype({"vec_id": "int64"})
+        found = found[found["vec_id"] != found["query_id"]].drop_duplicates(["query_id", "vec_id"])
+        found = found.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
+        return found.groupby("query_id").head(k)
+
+    block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
+    leaves = held.mapInPandas(index, "vector array<double>, ids array<long>, leaf int, near int").select("*", block)
+    walkers = asked.repartition(max(1, math.ceil(n_asked / WALKERS)), "id")
+    probes = walkers.mapInPandas(probe, "id long, vector array<double>, least double, near int, leaves array<int>")
+    probes = probes.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
+    found = probes.groupBy("near", "block").cogroup(leaves.groupBy("near", "block")).applyInPandas(
+        compare, "query_id long, vec_id long, score double"
+    )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     unique = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     return unique.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
