@@ -15,7 +15,7 @@ from logfit.functions.hashing import fold_of, split_label
 from logfit.functions.names import check_distinct, clean_name_expr
 from logfit.functions.numbers import strict_double
 from logfit.operators import prep, vectors
-from logfit.session import read_table, shared_scratch
+from logfit.session import cut_lineage, read_table, shared_scratch
 from logfit.sources.files import table_schema
 
 LABEL = "labels"
@@ -140,7 +140,8 @@ def spam_matrix_from_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number complete rows 0..n-1, list their non-zero (row, col, value) entries, rebuild rows."""
     df, names = _dense(spark, data_dir)
     feats = names[:-1]
-    numbered = prep.dense_ids(df.select(vectors.feature_array(feats).alias("f")), "row")
+    stored = cut_lineage(df.select(vectors.feature_array(feats).alias("f")), "features")  # so the cells are cast once
+    numbered = prep.dense_ids(stored, "row")
     entries = numbered.select("row", F.posexplode("f").alias("col", "value")).where(F.col("value") != 0)
     return vectors.matrix_from_entries(entries, numbered, len(feats))
 

@@ -72,3 +72,12 @@ def test_category_levels_count_null(spark):
     df = spark.createDataFrame([("1",), ("1",), (None,), ("2",)], "c string")
     got = {(r["level"], r["rows"], r["levels"]) for r in prep.category_levels(df, ["c"]).collect()}
     assert got == {("1", 2, 3), (None, 1, 3), ("2", 1, 3)}
+
+
+def test_rebuilt_matrix_rows_are_never_broadcast(spark, tmp_path):
+    spark.createDataFrame([(i, [0.0, float(i % 3)]) for i in range(50)], "row long, f array<double>").write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    entries = rows.select("row", F.posexplode("f").alias("col", "value")).where("value != 0")
+    built = vectors.matrix_from_entries(entries, rows, 2)
+    assert {r["row"]: r["values"] for r in built.collect()} == {i: [0.0, float(i % 3)] for i in range(50)}
+    assert "Broadcast" not in built._jdf.queryExecution().executedPlan().toString()
