@@ -43,8 +43,12 @@ def _label_scale(train: DataFrame, label: str, least_squares: bool) -> float:
 
 def fit_linear(train: DataFrame, reg: float = 0.0, alpha: float = 0.0, features: str = "features",
                label: str = "label", max_iter: int = 1000, tol: float = 1e-10, solver: str = "auto"):
-    """Linear fit minimizing the fully standardized objective of the module docstring."""
-    direct = alpha == 0.0 and solver in ("auto", "normal")
+    """Linear fit minimizing the fully standardized objective of the module docstring.
+
+    With ``solver="normal"`` the rows are summed up once and every iteration works on those sums, also for
+    penalties with an L1 part; ``"l-bfgs"`` reads all rows again in each iteration.
+    """
+    direct = solver == "normal" or (alpha == 0.0 and solver == "auto")
     strength = reg * _label_scale(train, label, direct) if reg else 0.0
     est = LinearRegression(featuresCol=features, labelCol=label, regParam=strength, elasticNetParam=alpha,
                            standardization=True, fitIntercept=True, maxIter=max_iter, tol=tol, solver=solver)

@@ -169,7 +169,7 @@ def bike_casual_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def _solver_fits(train: DataFrame, test: DataFrame) -> list[tuple[str, float, int]]:
     out = []
     for name, alpha in SOLVER_MODELS.items():
-        m = models.fit_linear(train, reg=LINEAR_STRENGTH, alpha=alpha, solver="l-bfgs" if alpha > 0 else "normal")
+        m = models.fit_linear(train, reg=LINEAR_STRENGTH, alpha=alpha, solver="normal")
         w = m.coefficients.toArray()
         out.append((name, models.rmse(m.transform(test)), int(sum(1 for x in w if abs(x) > 1e-6))))
     irls = models.fit_ridge_irls(train, LINEAR_STRENGTH)

@@ -107,6 +107,15 @@ def test_rental_models(spark, sf001):
         assert abs(sum(chances) - 1) < 1e-9 and r["prediction"] == 1 + np.argmax(chances)
 
 
+def test_rental_solvers_read_the_rows_a_few_times(spark, sf001):
+    spark.sparkContext.setJobGroup("rental solvers", "")
+    try:
+        bike_models.bike_solver_comparison(spark, sf001)
+    finally:
+        spark.sparkContext.setJobGroup("", "")
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("rental solvers")) < 60
+
+
 def test_random_split_keeps_every_row_once(spark, sf001):
     rows = bike_prep.random_split(spark, sf001).collect()
     assert Counter(r["instant"] for r in rows) == Counter(r[0] for r in bike_prep.read_table(spark, sf001, "bike_hours").select("instant").collect())

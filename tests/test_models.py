@@ -50,6 +50,17 @@ def test_lasso_kkt(spark):
             assert abs(grad[j]) <= t + 1e-4
 
 
+def test_lasso_from_sums_of_few_rows(spark):
+    rng, X = _data(3, 12)
+    y = 1 + X @ [0.5, 0.0, 2.0] + rng.normal(scale=0.5, size=len(X))
+    m = models.fit_linear(_frame(spark, X, y), reg=0.1, alpha=1.0, solver="normal")
+    w, sd, sy = m.coefficients.toArray(), X.std(0, ddof=1), y.std(ddof=1)
+    slope = -X.T @ (y - m.intercept - X @ w) / len(y) / sy / sd
+    used = np.abs(w) > 1e-8
+    assert used.any() and np.abs(slope + 0.1 * np.sign(w))[used].max() < 1e-5
+    assert (np.abs(slope[~used]) <= 0.1 + 1e-5).all()
+
+
 def test_poisson_penalty_matches_newton(spark):
     rng, X = _data(2, 600)
     X = X / [1.0, 5.0, 1.0]
