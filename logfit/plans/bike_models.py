@@ -27,6 +27,7 @@ from logfit.plans.bike_prep import (
     complete_records,
     raw_records,
 )
+from logfit.session import cut_lineage
 
 GLM_STRENGTH = 0.01
 LINEAR_STRENGTH = 0.01
@@ -45,7 +46,9 @@ DAMPED_PAIRS = [("gaussian", "inverse"), ("poisson", "identity"), ("gamma", "inv
 
 
 def _split(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return df.where("split = 'train'"), df.where("split = 'test'")
+    """Training and test rows, saved once so that scoring a model doesn't prepare the table again."""
+    saved = cut_lineage(df, "rentals")
+    return saved.where("split = 'train'"), saved.where("split = 'test'")
 
 
 def raw_design(spark: SparkSession, data_dir: str) -> DataFrame:

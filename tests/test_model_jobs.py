@@ -116,6 +116,11 @@ def test_rental_solvers_read_the_rows_a_few_times(spark, sf001):
     assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("rental solvers")) < 60
 
 
+def test_rental_models_are_scored_on_saved_rows(spark, sf001):
+    for part in bike_models._split(bike_models.raw_design(spark, sf001)):
+        assert part.count() and not any("bike_hours" in f for f in part.inputFiles())
+
+
 def test_random_split_keeps_every_row_once(spark, sf001):
     rows = bike_prep.random_split(spark, sf001).collect()
     assert Counter(r["instant"] for r in rows) == Counter(r[0] for r in bike_prep.read_table(spark, sf001, "bike_hours").select("instant").collect())
