@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from logfit.functions.logparse import with_parsed_fields
+from logfit.functions.logparse import valid_parsed_fields, with_parsed_fields
 
 # Lines made up for the test, in Common Log Format and broken variants of it.
 LINES = {
@@ -61,3 +61,10 @@ def test_parser_never_raises_under_ansi(spark):
             assert len(parsed(spark)) == len(LINES)
     finally:
         spark.conf.set("spark.sql.ansi.enabled", prev)
+
+
+def test_parsing_costs_one_pattern_match_and_no_splits(spark):
+    lines = spark.createDataFrame([("a",)], "line string")
+    for parse in (with_parsed_fields, valid_parsed_fields):
+        plan = parse(lines, "line")._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("RLIKE") == 1 and "split(" not in plan and "regexp_replace" not in plan
