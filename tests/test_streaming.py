@@ -6,6 +6,7 @@ import gzip
 import os
 import tempfile
 
+from logfit.plans import ingest as batch_ingest
 from logfit.streaming import hourly, ingest
 
 
@@ -52,6 +53,8 @@ def test_rerun_of_a_batch_replaces_its_output(spark):
     ingest.write_batch(static, 0, out)
     ingest.write_batch(static, 0, out)  # the same batch delivered again after a crash
     assert ingest.read_ingested(spark, out).count() == 43
+    # lines are written in one go, in the folders of the batch ingest
+    assert batch_ingest.read_ingested(spark, out).groupBy("valid").count().orderBy("valid").collect() == [(False, 2), (True, 41)]
 
 
 def test_hourly_counts_equal_batch_counts(spark):
