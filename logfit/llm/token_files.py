@@ -11,8 +11,10 @@ commit them and any store that Spark knows can hold them.
 
 from __future__ import annotations
 
+import json
 import os
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -21,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logfit.llm.tokenizers import KnownIds, encode_texts, unit_text
+from logfit.llm.tokenizers import KnownIds, encode_texts, pieces_of, unit_text, units_of
 
 CHUNK = 8
 BLOCK = 512
@@ -72,20 +74,25 @@ def token_at(position: int, chunks: list[bytes], more: list[bytes], ranks: list[
 
 
 @lru_cache(maxsize=1)
-def _known(content: str) -> KnownIds:
-    """A tokenizer file's encoder, kept by each worker process from one task to the next."""
+def _known(content: str) -> tuple[KnownIds, Callable[[str | None], list[str]]]:
+    """A tokenizer file's encoder and how it parts texts, kept by each worker process from one task to the next."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(content)
     tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+    rules = json.loads(content)
+    parting = rules.get("pre_tokenizer") or {}
+    usual = parting.get("type") == "ByteLevel" and parting.get("use_regex", True) and not parting["add_prefix_space"]
+    usual = usual and not rules.get("normalizer") and all(token["special"] for token in rules["added_tokens"])
+    split, text_of = (pieces_of, str) if usual else (units_of, unit_text)
     vocabulary = tokenizer.get_vocab()
     n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
     n_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
     def encode(units: list[str]) -> list[bytes]:
         """Encode units in one text where they begin with a space and end in a word; else one by one."""
-        texts = list(map(unit_text, units))
+        texts = list(map(text_of, units))
         joins = [text[0] == " " and not text[-1].isspace() for text in texts]
         one = [text for text, join in zip(texts, joins, strict=True) if join]
         ids = np.array(tokenizer.encode("".join(one), add_special_tokens=False).ids, "<u4")
@@ -94,7 +101,14 @@ def _known(content: str) -> KnownIds:
         alone = lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         return [next(own) if join else alone(text) for text, join in zip(texts, joins, strict=True)]
 
-    return KnownIds(encode)
+    def encode_pieces(pieces: list[str]) -> list[bytes]:
+        """Words of ASCII letters go straight to the vocabulary's merges, where a space is written as the letter \u0120."""
+        plain = [piece.isascii() and piece.lstrip(" ").isalpha() for piece in pieces]
+        merge, others = tokenizer.model.tokenize, iter(encode([x for x, word in zip(pieces, plain, strict=True) if not word]))
+        ids = lambda piece: array("I", [token.id for token in merge(piece.replace(" ", "\u0120"))]).tobytes()
+        return [ids(piece) if word else next(others) for piece, word in zip(pieces, plain, strict=True)]
+
+    return KnownIds(encode_pieces if usual else encode), split
 
 
 def write_token_files(
@@ -111,9 +125,9 @@ def write_token_files(
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part, run, before = TaskContext.get().partitionId(), 0, 0
-        known = _known(shared.value)
+        known, split = _known(shared.value)
         for batch in batches:
-            for at, found in encode_texts(batch["text"].tolist(), known):
+            for at, found in encode_texts(batch["text"].tolist(), known, split=split):
                 ids = np.frombuffer(b"".join([x + end for x in found]), "<u4")
                 doc_ids = [None if pd.isna(x) else int(x) for x in batch["id"].iloc[at : at + len(found)]]
                 chunks, more, ranks = pack(ids)

@@ -23,6 +23,9 @@ _HEAD = "\udc00"
 #: White space beside a space, or at either end of a text.
 _MORE_SPACE = re.compile(f" [{_WHITE}]|[{_WHITE[:6]}{_WHITE[7:]}] |^ | $")
 _UNITS = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
+#: Pieces that the byte-level split pattern never joins: a word of ASCII letters ends before any other ASCII character,
+#: and of a run of white space only a last space belongs to the next word.
+_PIECES = re.compile(f" ?[A-Za-z]++(?![^\x00-\x7f])| ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]")
 
 
 class KnownIds:
@@ -70,13 +73,23 @@ def unit_text(unit: str) -> str:
     return unit[1:] if unit[:1] == _HEAD else " " + unit
 
 
-def encode_texts(texts: list[str | None], known: KnownIds, limit: int = 2_000_000) -> Iterator[tuple[int, list[bytes]]]:
+def pieces_of(text: str | None) -> list[str]:
+    """A text in pieces that a byte-level tokenizer with its usual split pattern encodes each by itself.
+
+    They are shorter than units and recur more often, since punctuation and line ends stand apart from the words.
+    """
+    return _PIECES.findall(text or "")
+
+
+def encode_texts(
+    texts: list[str | None], known: KnownIds, limit: int = 2_000_000, split: Callable[[str | None], list[str]] = units_of
+) -> Iterator[tuple[int, list[bytes]]]:
     """The ids of all texts, in runs of about ``limit`` characters with the position of each run."""
     start, held = 0, 0
     for i, text in enumerate(texts, 1):
         held += len(text or "")
         if held >= limit or i == len(texts):
-            units = [units_of(t) for t in texts[start:i]]
+            units = [split(t) for t in texts[start:i]]
             table = known.of(set().union(*units))
             yield start, [b"".join(map(table.__getitem__, own)) for own in units]
             start, held = i, 0
