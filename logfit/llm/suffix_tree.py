@@ -43,21 +43,21 @@ _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 def transitions(run: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """For every byte of the texts the bytes up to it, packed with the byte itself lowest; its text."""
     texts = [b" ".join([*data.translate(_LOWER).split(), b"\n"]) for data in run]
-    data = np.frombuffer(b"".join(texts), np.uint8).astype(np.int64)
+    data = b"".join(texts)
     length = np.array([len(x) for x in texts])
-    place = np.arange(len(data)) - np.repeat(np.cumsum(length) - length, length)
-    packed = data.copy()
-    for back in range(1, DEPTH + 1):
-        packed[back:] |= np.where(place[back:] >= back, data[:-back], 0) << 8 * back
+    # every byte with the seven before it as one number, of which DEPTH + 1 bytes are kept, and fewer where a text begins
+    packed = np.ndarray(len(data), ">u8", bytes(7) + data, strides=(1,)).astype(np.int64) & (1 << 8 * DEPTH + 8) - 1
+    for place in range(DEPTH):
+        packed[(np.cumsum(length) - length + place)[length > place]] &= (1 << 8 * place + 8) - 1
     return packed, np.repeat(np.arange(len(run)), length)
 
 
 class SuffixTree:
-    """States by their length: packed transitions with log10 probabilities, and what unseen bytes get."""
+    """States by their length: packed transitions with their probabilities, and what their state leaves to unseen bytes."""
 
     def __init__(self, levels: list[tuple[np.ndarray, np.ndarray]], total: int = 0):
         """``levels``: for each length the sorted frequent transitions and their counts; ``total``: all bytes."""
-        self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
+        self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         visited = np.zeros(1, np.int64), np.array([float(total)])
         for moves, counts in levels:
             if len(moves):
@@ -79,17 +79,19 @@ class SuffixTree:
         rest_shorter = np.clip(1 - np.add.reduceat(shorter, first), 1e-9, 1)
         divergence = np.add.reduceat(smooth * np.log(smooth / shorter), first) + rest * np.log(rest / rest_shorter)
         state = (divergence >= DIVERGENCE) | (not self.levels)
-        self.levels.append((moves[state[own]], smooth[state[own]], states[state], unseen[state]))
+        stays = state[own]
+        self.levels.append((moves[stays], smooth[stays], unseen[own][stays]))
 
     def probability(self, packed: np.ndarray) -> np.ndarray:
         """The probability of each transition in its longest state; the shortest state stands on even odds."""
         found = np.full(len(packed), 1 / 256)
-        for level, (moves, smooth, states, unseen) in enumerate(self.levels):
-            if len(states):
+        for level, (moves, smooth, unseen) in enumerate(self.levels):
+            if len(moves):
                 move = packed & (1 << 8 * level + 8) - 1
-                state = np.minimum(np.searchsorted(states, move >> 8), len(states) - 1)
-                found = np.where(states[state] == move >> 8, found * unseen[state], found)
                 at = np.minimum(np.searchsorted(moves, move), len(moves) - 1)
+                # a state's transitions stand side by side, so the place of an unseen one is right before or after some of them
+                near = np.where(moves[at] >> 8 == move >> 8, at, np.maximum(at - 1, 0))
+                found = np.where(moves[near] >> 8 == move >> 8, found * unseen[near], found)
                 found = np.where(moves[at] == move, smooth[at], found)
         return found
 
@@ -97,8 +99,12 @@ class SuffixTree:
         """The log10 probability of each text; ``whole``: that of each word and end in turn by the vocabulary."""
         packed, owner = transitions(run)
         back, unique = pd.factorize(packed)
-        last = np.flatnonzero(np.isin(packed & 255, (10, 32)))  # of each word or end
-        spelled = np.add.reduceat(np.log(self.probability(unique))[back], np.append(0, last[:-1] + 1))
+        order = np.argsort(unique)  # neighbours are looked up in the same places, which is several times as fast
+        probability = np.empty(len(unique))
+        probability[order] = self.probability(unique[order])
+        byte = packed & 255
+        last = np.flatnonzero((byte == 10) | (byte == 32))  # of each word or end
+        spelled = np.add.reduceat(np.log(probability)[back], np.append(0, last[:-1] + 1))
         token = np.logaddexp(np.log(SPELLED) + spelled, np.log(1 - SPELLED) + whole * np.log(10))
         return np.bincount(owner[last], token / np.log(10), len(run))
 
