@@ -6,6 +6,9 @@ returns rows with the columns of ``documents``, and works on all rows that the s
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,12 +18,28 @@ from logfit.llm.near_duplicates import near_duplicate_classes
 from logfit.llm.secret_forest import find_secrets, labelled_findings, mask_secrets, train_forest
 from logfit.llm.string_tiling import benchmark_tiles
 from logfit.llm.tokenizers import tokenizer_file
-from logfit.session import cut_lineage, read_table
+from logfit.session import cut_lineage, python_batches, read_table
 
 #: A document stays if one language holds this share of its n-grams.  Random letters reach 0.06, three words of a clean text 0.25.
 KNOWN_SHARE = 0.1
+#: Documents handed to Python at a time.  They are long rows, and Spark's usual 10,000 of them take much memory in every task.
+BATCH_DOCUMENTS = 1000
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def saved(stage: Stage) -> Stage:
+    """A stage whose rows are written as Parquet and read again, with few documents at a time in Python."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        with python_batches(spark, BATCH_DOCUMENTS):
+            return cut_lineage(stage(spark, docs, data_dir), stage.__name__.replace("_", "-"))
+
+    return run_stage
 
 
+@saved
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters and those in none of the corpus's languages.
 
@@ -33,6 +52,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return identified.where(F.col("lang_pred") != UNDECIDED).select(*docs.columns)
 
 
+@saved
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of each group of near-duplicate documents keep the one with the smallest id."""
     classes = near_duplicate_classes(docs)
@@ -40,17 +60,20 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
 
 
+@saved
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that give away a benchmark item."""
     tiles = benchmark_tiles(read_table(spark, data_dir, "benchmark"), docs["text"])
     return docs.where(F.size(tiles) == 0)
 
 
+@saved
 def mask_found_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Put a mark in place of every secret; all documents stay."""
     return mask_secrets(docs, find_secrets(docs, train_forest(labelled_findings(spark)), path_col="source"))
 
 
+@saved
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The token ids of every document: doc_id, n_tokens and ids (little-endian, 32 bits)."""
     encoded = encode_documents(docs, tokenizer_file(spark, "byte_bpe_50k.tiktoken"))
@@ -67,8 +90,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; each stage's rows are written as Parquet and read again."""
+    """Apply all stages to ``documents``."""
     docs = read_table(spark, data_dir, "documents")
-    for name, stage in STAGES:
-        docs = cut_lineage(stage(spark, docs, data_dir), name.replace(" ", "-"))
+    for _, stage in STAGES:
+        docs = stage(spark, docs, data_dir)
     return docs
