@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logfit.llm.tokenizers import KnownIds, encode_texts, pieces_of, unit_text, units_of
+from logfit.llm.tokenizers import KnownIds, byte_letters, encode_texts, is_word, pieces_of, unit_text, units_of
 
 CHUNK = 8
 BLOCK = 512
@@ -102,10 +102,10 @@ def _known(content: str) -> tuple[KnownIds, Callable[[str | None], list[str]]]:
         return [next(own) if join else alone(text) for text, join in zip(texts, joins, strict=True)]
 
     def encode_pieces(pieces: list[str]) -> list[bytes]:
-        """Words of ASCII letters go straight to the vocabulary's merges, where a space is written as the letter \u0120."""
-        plain = [piece.isascii() and piece.lstrip(" ").isalpha() for piece in pieces]
+        """Words go straight to the vocabulary's merges."""
+        plain = list(map(is_word, pieces))
         merge, others = tokenizer.model.tokenize, iter(encode([x for x, word in zip(pieces, plain, strict=True) if not word]))
-        ids = lambda piece: array("I", [token.id for token in merge(piece.replace(" ", "\u0120"))]).tobytes()
+        ids = lambda piece: array("I", [token.id for token in merge(byte_letters(piece))]).tobytes()
         return [ids(piece) if word else next(others) for piece, word in zip(pieces, plain, strict=True)]
 
     return KnownIds(encode_pieces if usual else encode), split

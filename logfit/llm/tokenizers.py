@@ -23,9 +23,15 @@ _HEAD = "\udc00"
 #: White space beside a space, or at either end of a text.
 _MORE_SPACE = re.compile(f" [{_WHITE}]|[{_WHITE[:6]}{_WHITE[7:]}] |^ | $")
 _UNITS = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
-#: Pieces that the byte-level split pattern never joins: a word of ASCII letters ends before any other ASCII character,
+#: Latin, Greek and Cyrillic letters, which have long been letters in every version of Unicode.
+_LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f\u0391-\u03a1\u03a3-\u03f5\u03f7-\u0481\u048a-\u052f"
+#: Pieces that the byte-level split pattern never joins: a word of these letters ends before any ASCII character that is none,
 #: and of a run of white space only a last space belongs to the next word.
-_PIECES = re.compile(f" ?[A-Za-z]++(?![^\x00-\x7f])| ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]")
+_PIECES = re.compile(f" ?[{_LETTERS}]++(?![^\x00-\x7f])| ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]")
+_WORD = re.compile(f" ?[{_LETTERS}]+")
+#: How a byte-level vocabulary writes each byte: as its own character if that is visible, else as one from U+0100 on.
+_VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTE_LETTERS = [chr(b if b in _VISIBLE else 256 + b - sum(v < b for v in _VISIBLE)) for b in range(256)]
 
 
 class KnownIds:
@@ -81,6 +87,16 @@ def pieces_of(text: str | None) -> list[str]:
     return _PIECES.findall(text or "")
 
 
+def is_word(piece: str) -> bool:
+    """Whether a piece is a single word, which the split pattern leaves whole."""
+    return _WORD.fullmatch(piece) is not None
+
+
+def byte_letters(piece: str) -> str:
+    """A piece as a byte-level vocabulary writes it."""
+    return piece.replace(" ", "\u0120") if piece.isascii() else "".join(map(_BYTE_LETTERS.__getitem__, piece.encode()))
+
+
 def encode_texts(
     texts: list[str | None], known: KnownIds, limit: int = 2_000_000, split: Callable[[str | None], list[str]] = units_of
 ) -> Iterator[tuple[int, list[bytes]]]:
