@@ -49,13 +49,13 @@ class KnownIds:
 
     def of(self, strings: set[str]) -> dict[str, bytes]:
         """A table that holds the ids of all these strings."""
-        missing = strings - self.newer.keys()
+        missing = strings.difference(self.newer)  # doesn't visit the whole table, as taking its keys away would
         if len(self.newer) + len(missing) > self.limit:
             self.older, self.newer = self.newer, {}
             missing = strings
         known = missing & self.older.keys()
         self.newer.update((s, self.older[s]) for s in known)
-        new = sorted(missing - known)
+        new = list(missing - known)
         self.newer.update(zip(new, self.encode(new), strict=True))
         return self.newer
 
